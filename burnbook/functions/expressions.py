@@ -93,9 +93,18 @@ def parse_timestamp(c: ColumnLike, formats: Sequence[str]) -> Column:
 
 
 def from_serial_date(days: ColumnLike, epoch: str = config.SERIAL_DATE_EPOCH) -> Column:
-    """Spreadsheet day number (days since 1899-12-30) to a stamp rounded to the hour."""
-    hours = F.round(_col(days) * 24).cast("bigint")
-    return F.timestamp_add("HOUR", hours, F.lit(epoch).cast("timestamp_ntz"))
+    """Spreadsheet day number (days since 1899-12-30) to a stamp rounded to the hour.
+
+    Numbers outside the calendar (beyond year 9999 either way) give NULL.
+    """
+    d = _col(days)
+    hours = F.round(d * 24).try_cast("bigint")
+    stamp = F.timestamp_add("HOUR", hours, F.lit(epoch).cast("timestamp_ntz"))
+    return F.when(F.abs(d) < F.lit(SERIAL_DAYS_LIMIT), stamp)
+
+
+# Day numbers beyond this many days from the epoch leave the calendar (year 9999).
+SERIAL_DAYS_LIMIT = 2958466
 
 
 def to_hour_beginning(ts: ColumnLike) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnbook import config
 from burnbook.plans import availability, burn, generation, history, market
-from burnbook.session import configure
-from burnbook.sources.warehouse import Sources
+from burnbook.session import configure, run_folder, shared_folder
+from burnbook.sources.warehouse import Sources, between_dates
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -179,3 +179,30 @@ def hourly_burn_allocation(spark: SparkSession, source_dir: str, start=None, end
     rows = history.allocated_site_hours(_src(spark, source_dir), start, end, on_zero)
     return rows.select("site", "datetime", "gas_day", "hourly_site_gen_mw", "daily_gas_burn_MMBtu",
                        "hourly_gas_burn_MMBtu")
+
+
+def _digest(text: str) -> str:
+    import hashlib
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
+def history_table_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the history of one input folder is kept: below the cluster's shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/burnbook/site_history_hourly/{_digest(source_dir)}"
+
+
+def site_history_hourly(spark: SparkSession, source_dir: str, start=None, end=None,
+                        path: str | None = None) -> DataFrame:
+    """Flagship: the hourly history table, written partitioned by year and month.
+
+    Re-running a range replaces exactly that range's rows. The returned rows are read back from
+    the written table, so later steps start from files rather than from the whole lineage.
+    """
+    src = _src(spark, source_dir)
+    target = path or history_table_path(spark, source_dir)
+    rows = history.site_history_hourly(src, start, end)
+    history.write_history(spark, rows, target, run_folder(spark, "history_staging"), start, end)
+    out = history.read_history(spark, target)
+    if start is not None or end is not None:
+        out = between_dates(history.shift_to_meter_day(out), "_meter_day", start, end).drop("_meter_day")
+    return out

@@ -126,6 +126,12 @@ def write_history(spark: SparkSession, rows: DataFrame, path: str, staging: str,
     _remove(spark, staging)
 
 
+def shift_to_meter_day(df: DataFrame) -> DataFrame:
+    """Adds ``_meter_day``: the meter-row date of an hour-ending stamp (midnight is he24 of the
+    previous date), the date that history ranges are expressed in."""
+    return df.withColumn("_meter_day", F.timestamp_add("HOUR", F.lit(-1), F.col("datetime")))
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
