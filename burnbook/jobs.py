@@ -7,12 +7,19 @@ default to the whole data: every job runs over whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnbook import config
-from burnbook.plans import availability, burn, generation, history, market
+from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
+from burnbook.operators import quality, splits, windows
+from burnbook.plans import availability, burn, features, generation, history, market
 from burnbook.session import configure, run_folder, shared_folder
-from burnbook.sources.warehouse import Sources, between_dates
+from burnbook.sources import snapshots
+from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -182,7 +189,6 @@ def hourly_burn_allocation(spark: SparkSession, source_dir: str, start=None, end
 
 
 def _digest(text: str) -> str:
-    import hashlib
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
@@ -206,3 +212,276 @@ def site_history_hourly(spark: SparkSession, source_dir: str, start=None, end=No
     if start is not None or end is not None:
         out = between_dates(history.shift_to_meter_day(out), "_meter_day", start, end).drop("_meter_day")
     return out
+
+
+# Audits over generation and history -----------------------------------------------------------
+
+def generation_days_missing_burn(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Site gas days with metered generation but no booked burn."""
+    src = _src(spark, source_dir)
+    hours = generation.site_generation_hourly(_units(spark, source_dir, start, end))
+    booked = burn.daily_site_burn(_lines(src, history.burn_range_start(start), end)).select("site", "gas_day")
+    return (hours.groupBy("site", "gas_day")
+            .agg(F.count("*").alias("hours"), F.coalesce(F.sum("hourly_site_gen_mw"), F.lit(0.0)).alias("gen_mw"))
+            .join(booked, ["site", "gas_day"], "left_anti"))
+
+
+def history_join_coverage(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per site, how many history rows found a match in each joined source."""
+    rows = history.site_history_hourly(_src(spark, source_dir), start, end, match_flags=True)
+    rows = rows.withColumn("_burn_matched", F.col("daily_gas_burn_MMBtu").isNotNull())
+    return quality.join_coverage(rows, ["site"], {
+        "burn": "_burn_matched", "availability": history.MATCH_FLAGS[0],
+        "forecast": history.MATCH_FLAGS[1], "actual": history.MATCH_FLAGS[2]})
+
+
+def generation_conservation(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per site, total generation at each stage from meter rows to history."""
+    units = _units(spark, source_dir, start, end)
+    hist = history_frame(spark, source_dir, start, end)
+    out = quality.reconcile_totals([
+        ("unit_hourly", units, "hourly_mw"),
+        ("site_hourly", generation.site_generation_hourly(units), "hourly_site_gen_mw"),
+        ("site_daily", generation.site_generation_daily(units), "daily_site_gen_mw"),
+        ("history", hist, "hourly_site_gen_mw"),
+    ], ["site"])
+    return (out.join(hist.select("site").distinct(), "site", "left_semi")
+            .select("site", "stage_no", "stage", "total_mw", "diff"))
+
+
+def generation_over_availability(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Site-hours where metered generation exceeds declared availability."""
+    rows = quality.over_limit(history_frame(spark, source_dir, start, end), "hourly_site_gen_mw",
+                              "availability_mw", "excess_mw")
+    return rows.select("site", "datetime", "hourly_site_gen_mw", "availability_mw", "excess_mw")
+
+
+def generation_over_capacity(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Site-hours where metered generation exceeds the site's generation limit."""
+    src = _src(spark, source_dir)
+    limits = src.site_limits.groupBy("site").agg(F.min("capacity_mw").alias("capacity_mw"))
+    hours = generation.site_generation_hourly(_units(spark, source_dir, start, end)).join(limits, "site")
+    return (quality.over_limit(hours, "hourly_site_gen_mw", "capacity_mw")
+            .select("site", "datetime", "hourly_site_gen_mw", "capacity_mw"))
+
+
+def zero_denominator_counts(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per site, history rows whose ratios would divide by zero."""
+    return quality.zero_denominators(history_frame(spark, source_dir, start, end))
+
+
+def history_column_profile(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Row count, missing values per column and time span of the history table."""
+    return quality.profile_columns(history_frame(spark, source_dir, start, end), history.HISTORY_COLUMNS)
+
+
+def incomplete_gas_days(spark: SparkSession, source_dir: str, start=None, end=None, expected: int = 24) -> DataFrame:
+    """Site gas days that do not have exactly 24 hourly rows."""
+    hours = generation.site_generation_hourly(_units(spark, source_dir, start, end))
+    return quality.incomplete_days(hours, ("site", "gas_day"), expected)
+
+
+def heat_rate_band_outliers(spark: SparkSession, source_dir: str, start=None, end=None,
+                            lo: float = config.HEAT_RATE_BAND[0], hi: float = config.HEAT_RATE_BAND[1],
+                            min_gen: float = -1.0) -> DataFrame:
+    """Site-hours whose heat rate lies outside the plausible band."""
+    rows = quality.heat_rate_band(history_frame(spark, source_dir, start, end), lo, hi, min_gen, invert=True)
+    return rows.select("site", "datetime", "hourly_gas_burn_MMBtu", "hourly_site_gen_mw", "daily_site_gen_mw",
+                       "gas_per_mw")
+
+
+def daily_heat_rate(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Daily burn per unit of daily generation for every site gas day with generation."""
+    src = _src(spark, source_dir)
+    days = generation.site_generation_daily(_units(spark, source_dir, start, end))
+    booked = burn.daily_site_burn(_lines(src, history.burn_range_start(start), end))
+    return (days.join(booked, ["site", "gas_day"], "left")
+            .select("site", "gas_day", "daily_gas_burn_MMBtu", "daily_site_gen_mw",
+                    heat_rate("daily_gas_burn_MMBtu", "daily_site_gen_mw").alias("gas_per_mw")))
+
+
+def utilization_profile(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Mean utilization per site and hour of day."""
+    return features.utilization_profile(history_frame(spark, source_dir, start, end))
+
+
+def heat_rate_profile(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Median hourly heat rate per site and hour of day."""
+    return features.heat_rate_profile(history_frame(spark, source_dir, start, end))
+
+
+def burn_statistics_by_site(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Descriptive statistics of hourly burn per site."""
+    return quality.describe_by(history_frame(spark, source_dir, start, end), ["site"], config.LABEL)
+
+
+def history_rows_per_site(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Number of history rows per site, and how many carry a burn."""
+    return (history_frame(spark, source_dir, start, end).groupBy("site")
+            .agg(F.count("*").alias("rows"), F.count(config.LABEL).alias("burn_rows")))
+
+
+def top_burn_hours(spark: SparkSession, source_dir: str, k: int = 10, start=None, end=None) -> DataFrame:
+    """The k hours of highest burn per site (ties: the earlier hour first)."""
+    rows = history_frame(spark, source_dir, start, end).filter(F.col(config.LABEL).isNotNull())
+    ranked = windows.top_k(rows, ["site"], [F.desc(config.LABEL), F.asc("datetime")], k)
+    return ranked.select("site", "rank", "datetime", config.LABEL)
+
+
+def site_daily_burn_vs_allocated(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per site gas day, booked burn against the sum of its allocated hourly burn."""
+    rows = history.allocated_site_hours(_src(spark, source_dir), start, end, "null")
+    out = (rows.groupBy("site", "gas_day")
+           .agg(F.max("daily_gas_burn_MMBtu").alias("booked"), F.sum("hourly_gas_burn_MMBtu").alias("allocated")))
+    off = F.abs(F.col("allocated") - F.col("booked")) > F.lit(1e-6) * F.abs(F.col("booked"))
+    return out.withColumn("mismatch", F.col("booked").isNotNull() & (F.col("allocated").isNull() | off))
+
+
+# Features -------------------------------------------------------------------------------------
+
+def hourly_burn_lags(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Hourly burn with its 1- and 24-row lags and trailing 24-row mean per site."""
+    rows = features.burn_lags(history_frame(spark, source_dir, start, end))
+    return rows.select("site", "datetime", config.LABEL, *features.LAG_COLUMNS)
+
+
+def training_frame(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return features.training_table(history_frame(spark, source_dir, start, end))
+
+
+def training_table(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Model rows: history with ratios, drivers, burn lags and imputed availability."""
+    return training_frame(spark, source_dir, start, end)
+
+
+def median_imputed_availability(spark: SparkSession, source_dir: str, train_before=None,
+                                start=None, end=None) -> DataFrame:
+    """History availability with gaps filled by the site's median (of training rows if given)."""
+    rows = history_frame(spark, source_dir, start, end)
+    train = None if train_before is None else F.col("datetime") < F.lit(as_timestamp(train_before)).cast("timestamp_ntz")
+    return (windows.impute_group_median(rows, ["site"], "availability_mw", flag="imputed", train=train)
+            .select("site", "datetime", "availability_mw", "imputed"))
+
+
+def metered_span(spark: SparkSession, source_dir: str):
+    """First and last hour-ending stamp of the meter rows: one small aggregate."""
+    row = _src(spark, source_dir).loadshape_profile.agg(F.min("begtime"), F.max("begtime")).first()
+    first, last = row[0], row[1]
+    return (first + dt.timedelta(hours=1) if first else None, last + dt.timedelta(days=1) if last else None)
+
+
+def default_as_of(spark: SparkSession, source_dir: str) -> dt.datetime:
+    """Forecasts start by default from the end of metered history."""
+    return metered_span(spark, source_dir)[1]
+
+
+def history_tail(spark: SparkSession, source_dir: str, before=None, n: int = config.HISTORY_TAIL_ROWS) -> DataFrame:
+    """The last n history rows per site before the forecast start."""
+    cut = as_timestamp(before) or features.horizon_start(default_as_of(spark, source_dir))
+    rows = windows.history_tail(history_frame(spark, source_dir), ["site"], cut, n)
+    return rows.select("site", "rank", "datetime", config.LABEL, "availability_mw")
+
+
+def _sites(spark, source_dir) -> DataFrame:
+    src = _src(spark, source_dir)
+    return generation.series_site_assignment(src.loadshape_profile, src.series_rules).select("site").distinct()
+
+
+def forecast_horizon_grid(spark: SparkSession, source_dir: str, as_of=None,
+                          hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Every site times every hour of the week ahead of a forecast instant."""
+    when = as_timestamp(as_of) or default_as_of(spark, source_dir)
+    return features.horizon_grid(_sites(spark, source_dir), when, hours)
+
+
+def horizon_availability_filled(spark: SparkSession, source_dir: str, as_of=None,
+                                hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Week-ahead availability on the full grid, gaps filled forward then backward."""
+    grid = forecast_horizon_grid(spark, source_dir, as_of, hours)
+    return features.horizon_availability(grid, future_site_availability(spark, source_dir))
+
+
+def forecast_inputs_hourly(spark: SparkSession, source_dir: str, start=None, end=None,
+                           features_list=()) -> DataFrame:
+    """Future site-hours from the newest drops joined to the market forecast and calendar."""
+    src = _src(spark, source_dir)
+    future = availability.future_site_availability(src.availability_cells, src.series_rules, start, end)
+    # One row per hour of the feed: bounded by the calendar, not by sites.
+    fc = F.broadcast(history.latest_forecast(src.market_payloads))
+    rows = future.join(fc, "datetime", "left")
+    rows = rows.withColumns(calendar_columns("datetime")).withColumns(
+        {"gas_day": gas_day("datetime"), "hour_end": hour_end_label("datetime")})
+    cols = ["datetime", "site", "availability_mw", *market.FORECAST_MEASURES, "hour", "day_of_week", "day",
+            "month", "year", "gas_day", "hour_end"]
+    if features_list:
+        cols = ["datetime", "site", *[c for c in features_list if c not in ("datetime", "site")]]
+    return rows.select(*cols)
+
+
+def future_frame(spark: SparkSession, source_dir: str, as_of=None, hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Complete week-ahead grid of model inputs per site."""
+    src = _src(spark, source_dir)
+    grid = forecast_horizon_grid(spark, source_dir, as_of, hours)
+    avail = features.horizon_availability(grid, future_site_availability(spark, source_dir))
+    return features.future_frame(grid, avail, history_frame(spark, source_dir),
+                                 F.broadcast(history.latest_forecast(src.market_payloads)),
+                                 F.broadcast(history.latest_actual(src.market_payloads)))
+
+
+def dense_site_hour_grid(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Every observed gas day times every site times 24 hours, with history burn."""
+    hist = history_frame(spark, source_dir, start, end)
+    first, last = hist.agg(F.min("gas_day"), F.max("gas_day")).first()
+    if first is None:
+        return hist.select("site", "gas_day", "datetime", config.LABEL, "hourly_site_gen_mw").limit(0)
+    return features.dense_grid(hist, first, last).select("site", "gas_day", "datetime", config.LABEL,
+                                                         "hourly_site_gen_mw")
+
+
+# Splits ---------------------------------------------------------------------------------------
+
+def default_windows(spark: SparkSession, source_dir: str):
+    """Train, validation and holdout windows covering the metered span 70 / 15 / 15."""
+    first, last = metered_span(spark, source_dir)
+    span = last - first
+    a = first + span * 0.70
+    b = first + span * 0.85
+    a, b = (t.replace(minute=0, second=0, microsecond=0) for t in (a, b))
+    return (("train", first, a), ("validation", a, b), ("holdout", b, last + dt.timedelta(hours=1)))
+
+
+def fraction_split(spark: SparkSession, source_dir: str, train: float = 0.8) -> DataFrame:
+    """Per-site train and test split of model rows in time order."""
+    return splits.split_by_fraction(training_frame(spark, source_dir), ["site"], train).select("site", "datetime", "split")
+
+
+def date_window_split(spark: SparkSession, source_dir: str, windows_=None) -> DataFrame:
+    """Model rows labelled by train, validation and holdout date windows."""
+    wins = windows_ or default_windows(spark, source_dir)
+    return splits.split_by_dates(training_frame(spark, source_dir), wins).select("site", "datetime", "split")
+
+
+def trailing_holdout_split(spark: SparkSession, source_dir: str, days: int = 365) -> DataFrame:
+    """Model rows split by a trailing holdout of the last N days of the whole table."""
+    rows = training_frame(spark, source_dir)
+    latest = rows.agg(F.max("datetime")).first()[0]
+    if latest is None:
+        return rows.select("site", "datetime", F.lit(None).cast("string").alias("split"))
+    return splits.split_trailing(rows, latest - dt.timedelta(days=days)).select("site", "datetime", "split")
+
+
+def rolling_folds(spark: SparkSession, source_dir: str, windows_=None, k: int = 3, step_days: int = 7) -> DataFrame:
+    """Repeated date-window splits, each fold moving every window back a week."""
+    wins = windows_ or default_windows(spark, source_dir)
+    return (splits.rolling_folds(training_frame(spark, source_dir), wins, k, step_days)
+            .select("fold", "site", "datetime", "split"))
+
+
+# Snapshots ------------------------------------------------------------------------------------
+
+def history_snapshot_export(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Saves history as a headed CSV snapshot, overwriting, and reloads it with its schema."""
+    target = path or f"{shared_folder(spark).rstrip('/')}/burnbook/history_snapshot/{_digest(source_dir)}"
+    rows = history_frame(spark, source_dir)
+    snapshots.write_snapshot(rows, target)
+    return snapshots.read_snapshot(spark, target, rows.schema)

@@ -73,18 +73,30 @@ def latest_actual(payloads: DataFrame) -> DataFrame:
     return market.latest_per_hour(market.market_actual_hourly(payloads), payloads, market.ACTUAL_MEASURES)
 
 
-def site_history_hourly(src: Sources, start=None, end=None) -> DataFrame:
-    """The 28-column history table for generation dated in [start, end] (all when omitted)."""
+MATCH_FLAGS = ("_availability_matched", "_forecast_matched", "_actual_matched")
+
+
+def site_history_hourly(src: Sources, start=None, end=None, match_flags: bool = False) -> DataFrame:
+    """The 28-column history table for generation dated in [start, end] (all when omitted).
+
+    With ``match_flags`` three boolean columns tell whether availability and each feed
+    supplied a row, for coverage audits.
+    """
     hours = allocated_site_hours(src, start, end)
     avail = availability.site_availability_hourly(src.availability_cells, src.series_rules)
     # Bounded by the hours of the feed, independent of the number of sites: safe to broadcast.
     fc = F.broadcast(latest_forecast(src.market_payloads))
     ac = F.broadcast(latest_actual(src.market_payloads))
+    if match_flags:
+        avail = avail.withColumn(MATCH_FLAGS[0], F.lit(True))
+        fc = fc.withColumn(MATCH_FLAGS[1], F.lit(True))
+        ac = ac.withColumn(MATCH_FLAGS[2], F.lit(True))
     joined = (hours.join(avail, ["site", "datetime"], "left")
               .join(fc, "datetime", "left")
               .join(ac, "datetime", "left")
               .drop("gas_day"))
-    return with_calendar(joined, "datetime").select(*HISTORY_COLUMNS)
+    extra = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in MATCH_FLAGS] if match_flags else []
+    return with_calendar(joined, "datetime").select(*HISTORY_COLUMNS, *extra)
 
 
 def _months(start: dt.date, end: dt.date) -> list[tuple[int, int]]:

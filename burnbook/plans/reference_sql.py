@@ -354,3 +354,216 @@ history AS (
 SITE_HISTORY_HOURLY_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
 HOURLY_BURN_ALLOCATION_SQL = (f"WITH {HISTORY_CTE} SELECT site, datetime, gas_day, hourly_site_gen_mw, "
                               "daily_gas_burn_MMBtu, hourly_gas_burn_MMBtu FROM allocated")
+
+
+def _history(select: str, extra_cte: str = "") -> str:
+    return f"WITH {HISTORY_CTE}{extra_cte} {select}"
+
+
+GENERATION_DAYS_MISSING_BURN_SQL = _history("""
+SELECT site, gas_day, count(*) AS hours, coalesce(sum(hourly_site_gen_mw), 0.0) AS gen_mw
+FROM site_hours h WHERE NOT EXISTS (SELECT 1 FROM daily_burn b WHERE b.site = h.site AND b.gas_day = h.gas_day)
+GROUP BY site, gas_day""")
+
+HISTORY_JOIN_COVERAGE_SQL = _history("""
+SELECT site, side, total_rows, matched_rows, matched_rows / total_rows AS matched_share FROM (
+  SELECT h.site, count(*) AS total_rows,
+         count(*) FILTER (WHERE h.daily_gas_burn_MMBtu IS NOT NULL) AS burn,
+         count(*) FILTER (WHERE av.site IS NOT NULL) AS availability,
+         count(*) FILTER (WHERE f.datetime IS NOT NULL) AS forecast,
+         count(*) FILTER (WHERE x.datetime IS NOT NULL) AS actual
+  FROM history h
+  LEFT JOIN monthly_site_rows av ON av.site = h.site AND av.datetime = h.datetime
+  LEFT JOIN forecast_latest f ON f.datetime = h.datetime
+  LEFT JOIN actual_latest x ON x.datetime = h.datetime
+  GROUP BY h.site
+) UNPIVOT (matched_rows FOR side IN (burn, availability, forecast, actual))""")
+
+GENERATION_CONSERVATION_SQL = _history("""
+SELECT s.site, s.stage_no, s.stage, s.total_mw, s.total_mw - coalesce(f.total_mw, 0.0) AS diff
+FROM stages s LEFT JOIN stages f ON f.site = s.site AND f.stage_no = 1
+WHERE s.site IN (SELECT site FROM history)""", """,
+stages AS (
+  SELECT site, 1 AS stage_no, 'unit_hourly' AS stage, coalesce(sum(hourly_mw), 0.0) AS total_mw FROM unit_hours GROUP BY site
+  UNION ALL SELECT site, 2, 'site_hourly', coalesce(sum(hourly_site_gen_mw), 0.0) FROM site_hours GROUP BY site
+  UNION ALL SELECT site, 3, 'site_daily', coalesce(sum(daily_site_gen_mw), 0.0) FROM site_days GROUP BY site
+  UNION ALL SELECT site, 4, 'history', coalesce(sum(hourly_site_gen_mw), 0.0) FROM history GROUP BY site
+)""")
+
+GENERATION_OVER_AVAILABILITY_SQL = _history("""
+SELECT site, datetime, hourly_site_gen_mw, availability_mw, hourly_site_gen_mw - availability_mw AS excess_mw
+FROM history WHERE hourly_site_gen_mw > availability_mw""")
+
+GENERATION_OVER_CAPACITY_SQL = f"""
+WITH {GENERATION_CTE}
+SELECT h.site, h.datetime, h.hourly_site_gen_mw, l.capacity_mw
+FROM site_hours h JOIN (SELECT site, min(capacity_mw) AS capacity_mw FROM site_limits GROUP BY site) l USING (site)
+WHERE h.hourly_site_gen_mw > l.capacity_mw"""
+
+ZERO_DENOMINATOR_COUNTS_SQL = _history("""
+SELECT site,
+  count(*) FILTER (WHERE daily_site_gen_mw = 0) AS zero_daily_gen,
+  count(*) FILTER (WHERE daily_site_gen_mw = 0 AND daily_gas_burn_MMBtu IS NOT NULL AND daily_gas_burn_MMBtu <> 0) AS burn_without_gen,
+  count(*) FILTER (WHERE hourly_site_gen_mw = 0) AS zero_hourly_gen,
+  count(*) FILTER (WHERE hourly_site_gen_mw > 0 AND availability_mw = 0) AS gen_without_availability
+FROM history GROUP BY site""")
+
+_HISTORY_NAMES = (
+    "datetime", "site", "year", "month", "day", "hour", "hour_end", "day_of_week", "gas_day",
+    "hourly_gas_burn_MMBtu", "daily_gas_burn_MMBtu", "hourly_site_gen_mw", "daily_site_gen_mw",
+    "availability_mw", "load_forecast", "net_load_forecast", "wind_forecast", "temperature_forecast",
+    "wind_speed_forecast", "total_offline_forecast", "offline_ng_forecast", "offline_coal_forecast",
+    "load_actual", "net_load_actual", "wind_actual", "temperature_actual", "wind_speed_actual",
+    "total_outages",
+)
+HISTORY_COLUMN_PROFILE_SQL = _history(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    "min(datetime) AS first_datetime, max(datetime) AS last_datetime FROM history" for c in _HISTORY_NAMES))
+
+INCOMPLETE_GAS_DAYS_SQL = f"""
+WITH {GENERATION_CTE}
+SELECT site, gas_day, count(*) AS hours FROM site_hours GROUP BY site, gas_day HAVING count(*) <> 24"""
+
+HEAT_RATE_BAND_OUTLIERS_SQL = _history("""
+SELECT site, datetime, hourly_gas_burn_MMBtu, hourly_site_gen_mw, daily_site_gen_mw, gas_per_mw FROM (
+  SELECT *, hourly_gas_burn_MMBtu / nullif(hourly_site_gen_mw, 0) AS gas_per_mw FROM history)
+WHERE NOT coalesce(gas_per_mw > 5 AND gas_per_mw < 20 AND daily_site_gen_mw > -1, false)""")
+
+DAILY_HEAT_RATE_SQL = f"""
+WITH {BURN_LINES_CTE},{GENERATION_CTE}
+SELECT d.site, d.gas_day, b.daily_gas_burn_MMBtu, d.daily_site_gen_mw,
+       b.daily_gas_burn_MMBtu / nullif(d.daily_site_gen_mw, 0) AS gas_per_mw
+FROM site_days d LEFT JOIN daily_burn b USING (site, gas_day)"""
+
+UTILIZATION_PROFILE_SQL = _history("""
+SELECT site, hour, avg(hourly_site_gen_mw / nullif(availability_mw, 0)) AS utilization
+FROM history GROUP BY site, hour""")
+
+HEAT_RATE_PROFILE_SQL = _history("""
+SELECT site, hour, median(hourly_gas_burn_MMBtu / nullif(hourly_site_gen_mw, 0)) AS gas_per_mw
+FROM history GROUP BY site, hour""")
+
+BURN_STATISTICS_BY_SITE_SQL = _history("""
+SELECT site, count(hourly_gas_burn_MMBtu) AS count, avg(hourly_gas_burn_MMBtu) AS mean,
+       stddev_samp(hourly_gas_burn_MMBtu) AS std, min(hourly_gas_burn_MMBtu) AS min,
+       quantile_cont(hourly_gas_burn_MMBtu, 0.25) AS p25, quantile_cont(hourly_gas_burn_MMBtu, 0.5) AS p50,
+       quantile_cont(hourly_gas_burn_MMBtu, 0.75) AS p75, max(hourly_gas_burn_MMBtu) AS max
+FROM history WHERE hourly_gas_burn_MMBtu IS NOT NULL GROUP BY site""")
+
+HISTORY_ROWS_PER_SITE_SQL = _history("""
+SELECT site, count(*) AS rows, count(hourly_gas_burn_MMBtu) AS burn_rows FROM history GROUP BY site""")
+
+TOP_BURN_HOURS_SQL = _history("""
+SELECT site, rank, datetime, hourly_gas_burn_MMBtu FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY hourly_gas_burn_MMBtu DESC, datetime) AS INTEGER) AS rank
+  FROM history WHERE hourly_gas_burn_MMBtu IS NOT NULL) WHERE rank <= 10""")
+
+SITE_DAILY_BURN_VS_ALLOCATED_SQL = _history("""
+SELECT site, gas_day, booked, allocated,
+       booked IS NOT NULL AND (allocated IS NULL OR abs(allocated - booked) > 1e-6 * abs(booked)) AS mismatch
+FROM (SELECT site, gas_day, max(daily_gas_burn_MMBtu) AS booked, sum(hourly_gas_burn_MMBtu) AS allocated
+      FROM allocated GROUP BY site, gas_day)""")
+
+LAGS_CTE = """,
+lagged AS (
+  SELECT *,
+    lag(burn0, 1) OVER (PARTITION BY site ORDER BY datetime) AS gas_lag_1,
+    lag(burn0, 24) OVER (PARTITION BY site ORDER BY datetime) AS gas_lag_24,
+    CASE WHEN count(burn0) OVER (PARTITION BY site ORDER BY datetime ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) = 24
+         THEN avg(burn0) OVER (PARTITION BY site ORDER BY datetime ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) END AS gas_roll_24
+  FROM (SELECT *, {burn} AS burn0 FROM history)
+)"""
+HOURLY_BURN_LAGS_SQL = _history(
+    "SELECT site, datetime, burn0 AS hourly_gas_burn_MMBtu, gas_lag_1, gas_lag_24, gas_roll_24 FROM lagged",
+    LAGS_CTE.format(burn="hourly_gas_burn_MMBtu"))
+
+_TRAINING_CTE = LAGS_CTE.format(burn="nullif(hourly_gas_burn_MMBtu, 0)") + """,
+kept AS (
+  SELECT * FROM lagged
+  WHERE burn0 IS NOT NULL AND gas_lag_1 IS NOT NULL AND gas_lag_24 IS NOT NULL AND gas_roll_24 IS NOT NULL
+),
+training AS (
+  SELECT datetime, site, year, month, day, hour, hour_end, day_of_week, gas_day,
+    burn0 AS hourly_gas_burn_MMBtu, daily_gas_burn_MMBtu, hourly_site_gen_mw, daily_site_gen_mw,
+    coalesce(availability_mw, median(availability_mw) OVER (PARTITION BY site)) AS availability_mw,
+    load_forecast, net_load_forecast, wind_forecast, temperature_forecast, wind_speed_forecast,
+    total_offline_forecast, offline_ng_forecast, offline_coal_forecast,
+    load_actual, net_load_actual, wind_actual, temperature_actual, wind_speed_actual, total_outages,
+    hourly_site_gen_mw / nullif(availability_mw, 0) AS utilization,
+    burn0 / nullif(hourly_site_gen_mw, 0) AS gas_per_mw,
+    coalesce(load_actual, load_forecast) AS load_final,
+    coalesce(wind_actual, wind_forecast) AS wind_final,
+    coalesce(temperature_actual, temperature_forecast) AS temperature_final,
+    gas_lag_1, gas_lag_24, gas_roll_24, availability_mw IS NULL AS availability_imputed
+  FROM kept
+)"""
+TRAINING_TABLE_SQL = _history("SELECT * FROM training", _TRAINING_CTE)
+FRACTION_SPLIT_SQL = _history("""
+SELECT site, datetime, CASE WHEN row_number() OVER (PARTITION BY site ORDER BY datetime)
+  <= floor(count(*) OVER (PARTITION BY site) * 0.8) THEN 'train' ELSE 'test' END AS split FROM training""", _TRAINING_CTE)
+TRAILING_HOLDOUT_SPLIT_SQL = _history("""
+SELECT site, datetime, CASE WHEN datetime > (SELECT max(datetime) FROM training) - INTERVAL 365 DAY
+  THEN 'holdout' ELSE 'train' END AS split FROM training""", _TRAINING_CTE)
+
+MEDIAN_IMPUTED_AVAILABILITY_SQL = _history("""
+SELECT site, datetime, coalesce(availability_mw, median(availability_mw) OVER (PARTITION BY site)) AS availability_mw,
+       availability_mw IS NULL AS imputed FROM history""")
+
+DENSE_SITE_HOUR_GRID_SQL = _history("""
+SELECT g.site, g.gas_day, g.datetime, h.hourly_gas_burn_MMBtu, h.hourly_site_gen_mw
+FROM (SELECT s.site, d.gas_day, CAST(d.gas_day AS TIMESTAMP) + INTERVAL 10 HOUR + to_hours(CAST(t.n AS INTEGER)) AS datetime
+      FROM (SELECT DISTINCT site FROM history) s, (SELECT DISTINCT gas_day FROM history) d, range(0, 24) AS t(n)) g
+LEFT JOIN history h USING (site, datetime)""")
+
+HORIZON_START_CTE = """,
+horizon_start AS (
+  SELECT CAST(CAST(max(begtime) + INTERVAL 1 DAY - INTERVAL 9 HOUR AS DATE) AS TIMESTAMP) + INTERVAL 10 HOUR AS start
+  FROM loadshape_profile
+)"""
+HORIZON_GRID_CTE = HORIZON_START_CTE + """,
+horizon AS (
+  SELECT s.site, hs.start + to_hours(CAST(t.n AS INTEGER)) AS datetime,
+         CAST(hs.start + to_hours(CAST(t.n AS INTEGER)) - INTERVAL 10 HOUR AS DATE) AS gas_day
+  FROM (SELECT DISTINCT site FROM series_sites) s, horizon_start hs, range(0, 168) AS t(n)
+)"""
+HORIZON_CTE = HORIZON_GRID_CTE + """,
+horizon_filled AS (
+  SELECT g.site, g.datetime, g.gas_day,
+    coalesce(f.availability_mw,
+      last_value(f.availability_mw IGNORE NULLS) OVER (PARTITION BY g.site ORDER BY g.datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      first_value(f.availability_mw IGNORE NULLS) OVER (PARTITION BY g.site ORDER BY g.datetime ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS availability_mw,
+    f.availability_mw IS NULL AS filled
+  FROM horizon g LEFT JOIN future_site_rows f USING (site, datetime)
+)"""
+_FUTURE_CTE = "," + FUTURE_AVAILABILITY_CTE + HORIZON_CTE
+FORECAST_HORIZON_GRID_SQL = f"WITH {SERIES_SITES_CTE}{HORIZON_GRID_CTE} SELECT * FROM horizon"
+HORIZON_AVAILABILITY_FILLED_SQL = (f"WITH {SERIES_SITES_CTE},{FUTURE_AVAILABILITY_CTE}{HORIZON_CTE} "
+                                   "SELECT site, datetime, availability_mw, filled FROM horizon_filled")
+HISTORY_TAIL_SQL = _history("""
+SELECT site, rank, datetime, hourly_gas_burn_MMBtu, availability_mw FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY datetime DESC) AS INTEGER) AS rank FROM history
+  WHERE datetime < (SELECT start FROM horizon_start)) WHERE rank <= 48""", HORIZON_START_CTE)
+FUTURE_FRAME_SQL = _history("""
+SELECT g.site, g.datetime, g.gas_day, CAST(hour(g.datetime) AS INTEGER) AS hour,
+       CAST(isodow(g.datetime) - 1 AS INTEGER) AS day_of_week, CAST(month(g.datetime) AS INTEGER) AS month,
+       g.availability_mw, coalesce(p.utilization, l.utilization) AS utilization,
+       coalesce(x.load_actual, f.load_forecast) AS load_final,
+       coalesce(x.wind_actual, f.wind_forecast) AS wind_final,
+       coalesce(x.temperature_actual, f.temperature_forecast) AS temperature_final
+FROM horizon_filled g
+LEFT JOIN (SELECT site, hour, avg(hourly_site_gen_mw / nullif(availability_mw, 0)) AS utilization
+           FROM history GROUP BY site, hour) p ON p.site = g.site AND p.hour = hour(g.datetime)
+LEFT JOIN (SELECT site, arg_max(u, datetime) AS utilization FROM
+             (SELECT site, datetime, hourly_site_gen_mw / nullif(availability_mw, 0) AS u FROM history)
+           WHERE u IS NOT NULL GROUP BY site) l ON l.site = g.site
+LEFT JOIN forecast_latest f ON f.datetime = g.datetime
+LEFT JOIN actual_latest x ON x.datetime = g.datetime""", _FUTURE_CTE)
+FORECAST_INPUTS_HOURLY_SQL = f"""
+WITH {FUTURE_AVAILABILITY_CTE},{FORECAST_CTE}
+SELECT a.datetime, a.site, a.availability_mw, f.load_forecast, f.net_load_forecast, f.wind_forecast,
+       f.temperature_forecast, f.wind_speed_forecast, f.total_offline_forecast, f.offline_ng_forecast,
+       f.offline_coal_forecast, CAST(hour(a.datetime) AS INTEGER) AS hour,
+       CAST(isodow(a.datetime) - 1 AS INTEGER) AS day_of_week, CAST(day(a.datetime) AS INTEGER) AS day,
+       CAST(month(a.datetime) AS INTEGER) AS month, CAST(year(a.datetime) AS INTEGER) AS year,
+       CAST(a.datetime - INTERVAL 10 HOUR AS DATE) AS gas_day, 'HE' || CAST(hour(a.datetime) + 1 AS VARCHAR) AS hour_end
+FROM future_site_rows a LEFT JOIN forecast_latest f USING (datetime)"""
