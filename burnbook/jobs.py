@@ -12,11 +12,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import availability, burn, features, generation, history, market
+from burnbook.plans import availability, burn, features, forecast, generation, history, market, models
 from burnbook.session import configure, run_folder, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
@@ -485,3 +486,145 @@ def history_snapshot_export(spark: SparkSession, source_dir: str, path: str | No
     rows = history_frame(spark, source_dir)
     snapshots.write_snapshot(rows, target)
     return snapshots.read_snapshot(spark, target, rows.schema)
+
+
+# Models and forecasts -------------------------------------------------------------------------
+
+AUTOREGRESSIVE = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES)
+DIRECT = models.BoostSpec(config.DIRECT_FEATURES)
+
+
+def input_signature(spark: SparkSession, source_dir: str) -> str:
+    """Sizes and modification times of the input tables: a fit is reused only for equal inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in ("loadshape_profile", "series_rules", "gas_trades", "trade_positions", "position_quantities",
+                 "area_sites", "availability_cells", "market_payloads"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
+    return _digest(source_dir + "|" + "|".join(parts))
+
+
+def _model_folder(spark, source_dir, spec: models.BoostSpec, purpose: str) -> str:
+    key = spec.digest(purpose, input_signature(spark, source_dir))
+    return f"{shared_folder(spark).rstrip('/')}/burnbook/models/{key}"
+
+
+def _parse_trees(trees):
+    return config.GBT_TREES if trees is None else int(trees)
+
+
+def week_ahead_models(spark: SparkSession, source_dir: str, trees=None) -> models.ModelSet:
+    """Autoregressive site models fitted on the whole training table."""
+    spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+    return models.fit_site_models(spark, training_frame(spark, source_dir), spec,
+                                  _model_folder(spark, source_dir, spec, "training_table"))
+
+
+def site_models_fit(spark: SparkSession, source_dir: str, trees=None) -> DataFrame:
+    """Fits one boosted-tree burn model per site and returns the stored model table."""
+    return week_ahead_models(spark, source_dir, trees).nodes
+
+
+def top_drivers(spark: SparkSession, source_dir: str, k: int = 10, trees=None) -> DataFrame:
+    """The ten most important model features per site."""
+    return models.top_drivers(week_ahead_models(spark, source_dir, trees), k)
+
+
+def model_error_by_site(spark: SparkSession, source_dir: str, train: float = 0.8, trees=None) -> DataFrame:
+    """Mean absolute error of each site's model on its test rows and on all rows."""
+    spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+    rows = splits.split_by_fraction(training_frame(spark, source_dir), ["site"], train)
+    fitted = models.fit_site_models(spark, rows.filter(F.col("split") == "train"), spec,
+                                    _model_folder(spark, source_dir, spec, f"fraction_split:{train}"))
+    scored = models.score(rows, fitted, ["datetime", "split", config.LABEL])
+    err = F.abs(F.col(config.LABEL) - F.col("prediction"))
+    test = scored.filter(F.col("split") == "test").groupBy("site").agg(
+        F.lit("test").alias("split"), F.count("*").alias("rows"), F.avg(err).alias("mae"))
+    whole = scored.groupBy("site").agg(F.lit("all").alias("split"), F.count("*").alias("rows"), F.avg(err).alias("mae"))
+    return test.unionByName(whole)
+
+
+def default_cut(spark: SparkSession, source_dir: str) -> dt.datetime:
+    """Direct forecasts train on history before the last seven days of metered data by default."""
+    return metered_span(spark, source_dir)[1] - dt.timedelta(days=7)
+
+
+def direct_forecast_frame(spark: SparkSession, source_dir: str, cut=None, trees=None) -> DataFrame:
+    """Lag-free forecast rows (not written): history after the cut and every future input hour."""
+    when = as_timestamp(cut) or default_cut(spark, source_dir)
+    spec = models.BoostSpec(config.DIRECT_FEATURES, trees=_parse_trees(trees))
+    hist = history_frame(spark, source_dir).withColumn(config.LABEL, F.coalesce(config.LABEL, F.lit(0.0)))
+    bound = F.lit(when).cast("timestamp_ntz")
+    fitted = models.fit_site_models(spark, hist.filter(F.col("datetime") < bound), spec,
+                                    _model_folder(spark, source_dir, spec, f"direct:{when.isoformat()}"))
+    past = hist.filter(F.col("datetime") >= bound).withColumn("actual_gas_burn", F.col(config.LABEL))
+    ahead = (forecast_inputs_hourly(spark, source_dir)
+             .join(past.select("site", "datetime"), ["site", "datetime"], "left_anti")
+             .withColumn("actual_gas_burn", F.lit(None).cast("double")))
+    cols = ["site", "datetime", "gas_day", "actual_gas_burn", *config.DIRECT_FEATURES]
+    rows = past.select(*cols).unionByName(ahead.select(*cols))
+    return forecast.direct_frame(models.score(rows, fitted, ["datetime", "gas_day", "actual_gas_burn"]))
+
+
+DIRECT_SCHEMA = "datetime timestamp_ntz, HE string, gas_day date, site string, predicted_gas_burn double, actual_gas_burn double"
+
+
+def direct_forecast(spark: SparkSession, source_dir: str, cut=None, trees=None, path: str | None = None) -> DataFrame:
+    """Lag-free burn forecast per site, written as one output per site and read back."""
+    target = path or f"{shared_folder(spark).rstrip('/')}/burnbook/direct_forecast/{_digest(source_dir)}"
+    forecast.write_by_site(direct_forecast_frame(spark, source_dir, cut, trees), target)
+    schema = T.StructType.fromDDL(DIRECT_SCHEMA)
+    return forecast.read_by_site(spark, target, schema)
+
+
+def direct_forecast_daily(spark: SparkSession, source_dir: str, cut=None, trees=None) -> DataFrame:
+    """Direct forecast and actual burn totalled per site and gas day."""
+    return (direct_forecast_frame(spark, source_dir, cut, trees).groupBy("site", "gas_day")
+            .agg(F.sum("predicted_gas_burn").alias("predicted"), F.sum("actual_gas_burn").alias("actual")))
+
+
+def week_ahead_forecast_hourly(spark: SparkSession, source_dir: str, as_of=None, trees=None,
+                               hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Recursive 168-hour burn forecast per site under availability limits."""
+    src = _src(spark, source_dir)
+    when = as_timestamp(as_of) or default_as_of(spark, source_dir)
+    fitted = week_ahead_models(spark, source_dir, trees)
+    hist = history_frame(spark, source_dir)
+    start = features.horizon_start(when)
+    seed = (windows.history_tail(hist, ["site"], start, config.HISTORY_TAIL_ROWS)
+            .select("site", "datetime", F.col(config.LABEL).alias("burn")))
+    limits = src.site_limits.groupBy("site").agg(F.min("capacity_mw").alias("capacity_mw"))
+    rates = features.heat_rate_profile(hist)
+    frame = (future_frame(spark, source_dir, when, hours)
+             .join(fitted.medians.select("site"), "site", "left_semi")
+             .join(limits, "site", "left")
+             .join(rates, ["site", "hour"], "left")
+             .withColumn("gas_per_mw", forecast.positive_heat_rate()))
+    out = forecast.recursive_forecast(seed, frame, fitted)
+    return out.select("datetime", gas_day("datetime").alias("gas_day"), "site", "predicted_gas_burn", "gas_per_mw",
+                      heat_rate("predicted_gas_burn", "gas_per_mw").alias("implied_mw"))
+
+
+def week_ahead_forecast_daily(spark: SparkSession, source_dir: str, as_of=None, trees=None) -> DataFrame:
+    """Week-ahead predicted burn totalled per site and gas day."""
+    return (week_ahead_forecast_hourly(spark, source_dir, as_of, trees).groupBy("site", "gas_day")
+            .agg(F.coalesce(F.sum("predicted_gas_burn"), F.lit(0.0)).alias("predicted_gas_burn")))
+
+
+WEEK_AHEAD_FILE_SCHEMA = ("datetime timestamp_ntz, gas_day date, site string, predicted_gas_burn double, "
+                          "gas_per_mw double, implied_mw double, report_time string")
+
+
+def forecast_files_by_site(spark: SparkSession, source_dir: str, as_of=None, trees=None,
+                           path: str | None = None) -> DataFrame:
+    """Writes the week-ahead hourly forecast as one output per site, in time order."""
+    target = path or f"{shared_folder(spark).rstrip('/')}/burnbook/week_ahead/{_digest(source_dir)}"
+    rows = week_ahead_forecast_hourly(spark, source_dir, as_of, trees).withColumn(
+        "report_time", F.date_format("datetime", "yyyy-MM-dd HH:mm"))
+    forecast.write_by_site(rows, target)
+    return forecast.read_by_site(spark, target, T.StructType.fromDDL(WEEK_AHEAD_FILE_SCHEMA))
