@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+from pathlib import Path
 
 import duckdb
 
@@ -13,6 +15,11 @@ INPUT_TABLES = (
 )
 
 
+def data_dir(name: str) -> str:
+    """A folder of landed test tables below ``$TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1, odd)."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def duckdb_for(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
