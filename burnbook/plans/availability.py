@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from burnbook import config
 from burnbook.functions.expressions import from_serial_date, normalize_header, parse_timestamp, to_number
+from burnbook.operators.joins import broadcast_if_small
 from burnbook.operators.matching import longest_prefix_code
+from burnbook.session import materialize_small
 from burnbook.sources.warehouse import between_stamps
 
 def sheet_key() -> Column:
@@ -82,14 +84,34 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
         F.when(is_unit, unit).alias("unit"))
 
 
-def decode_unit_cells(cells: DataFrame) -> DataFrame:
+def unit_sites(units: DataFrame, rules: DataFrame) -> DataFrame:
+    """Site of each distinct unit: the longest site code of the rules that starts it."""
+    names = units.select("unit").distinct()
+    codes = rules.select("site").distinct()
+    return names.join(longest_prefix_code(names, "unit", codes, "site"), "unit", "left")
+
+
+def classified_headers(cells: DataFrame, rules: DataFrame) -> DataFrame:
+    """Time and unit headers with the unit's site: one row per (file, sheet, column).
+
+    Sites are matched on the distinct unit names of the headers, a table that grows with the
+    number of files, not with the number of cells.
+    """
+    heads = materialize_small(sheet_headers(cells).filter(F.col("role") != "other"))
+    sites = unit_sites(heads.filter(F.col("role") == "unit"), rules)
+    return (heads.join(sites, "unit", "left")
+            .select("source_file", sheet_key().alias("_sheet"), "col_no", "role", "unit", "site"))
+
+
+def decode_unit_cells(cells: DataFrame, rules: DataFrame) -> DataFrame:
     """Unit cells of data rows with their row's stamp: one row per data row and unit column.
 
-    Output: ``source_file, sheet, row_no, datetime, unit, value`` (value still text); rows whose
-    stamp is missing or does not parse are dropped; repeated cells stay repeated.
+    Output: ``source_file, sheet, row_no, datetime, unit, site, value`` (value still text); rows
+    whose stamp is missing or does not parse are dropped; repeated cells stay repeated. Each
+    cell gets its column's role from the small header table (a join that adaptive execution
+    broadcasts by its measured size) and its row's stamp from a window over the row's cells.
     """
-    heads = (sheet_headers(cells).filter(F.col("role") != "other")
-             .select("source_file", sheet_key().alias("_sheet"), "col_no", "role", "unit"))
+    heads = broadcast_if_small(classified_headers(cells, rules))
     data = (cells.filter(F.col("row_no") >= 1)
             .select("source_file", "sheet", sheet_key().alias("_sheet"), "row_no", "col_no", "value")
             .join(heads, ["source_file", "_sheet", "col_no"]))
@@ -97,28 +119,18 @@ def decode_unit_cells(cells: DataFrame) -> DataFrame:
     stamped = data.withColumn(
         "datetime", F.min(F.when(F.col("role") == "time", parse_sheet_stamp("value"))).over(row))
     return (stamped.filter((F.col("role") == "unit") & F.col("datetime").isNotNull())
-            .select("source_file", "sheet", "row_no", "datetime", "unit", "value"))
-
-
-def unit_sites(units: DataFrame, rules: DataFrame) -> DataFrame:
-    """Site of each distinct unit: the longest site code of the rules that starts it."""
-    names = units.select("unit").distinct()
-    codes = rules.select("site").distinct()
-    return names.join(longest_prefix_code(names, "unit", codes, "site"), "unit", "left")
+            .select("source_file", "sheet", "row_no", "datetime", "unit", "site", "value"))
 
 
-def unit_availability(unit_cells: DataFrame, rules: DataFrame, start=None, end=None) -> DataFrame:
+def unit_availability(unit_cells: DataFrame, start=None, end=None) -> DataFrame:
     """Decoded unit cells as ``datetime, site, unit, availability_mw, source_file``."""
     rows = between_stamps(unit_cells, "datetime", start, end)
-    sites = unit_sites(rows, rules)
-    return (rows.join(sites, "unit", "left")
-            .select("datetime", "site", "unit", to_number("value").alias("availability_mw"),
-                    "source_file"))
+    return rows.select("datetime", "site", "unit", to_number("value").alias("availability_mw"), "source_file")
 
 
 def unit_availability_hourly(cells: DataFrame, rules: DataFrame, start=None, end=None) -> DataFrame:
     """Hourly availability per unit from the monthly sheets, whatever their header drift."""
-    return unit_availability(decode_unit_cells(monthly_sheet_cells(cells)), rules, start, end)
+    return unit_availability(decode_unit_cells(monthly_sheet_cells(cells), rules), start, end)
 
 
 def site_totals(units: DataFrame) -> DataFrame:
@@ -196,4 +208,4 @@ def future_site_availability(cells: DataFrame, rules: DataFrame, start=None, end
     """Week-ahead availability per site and hour, read only from each folder's newest drop."""
     current = newest_availability_drops(cells).select("source_file")
     drop_cells = cells.join(current, "source_file", "left_semi")
-    return site_totals(unit_availability(decode_unit_cells(drop_cells), rules, start, end))
+    return site_totals(unit_availability(decode_unit_cells(drop_cells, rules), start, end))

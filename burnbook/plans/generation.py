@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from burnbook import config
 from burnbook.functions.expressions import add_hours, gas_day, hour_ending_label, hour_label, hour_number
 from burnbook.operators.matching import first_rule_by_substring
+from burnbook.session import materialize_small
 from burnbook.sources.warehouse import between_dates
 
 RAW_HOURS = [f"he{n}" for n in range(1, 25)]
@@ -46,7 +47,7 @@ def series_site_assignment(series: DataFrame, rules: DataFrame) -> DataFrame:
 
     Case never matters; a series matching no rule gets site ``N/A`` and a NULL rule number.
     """
-    names = series.select("loadshape").distinct()
+    names = materialize_small(series.select("loadshape").distinct())
     matched = first_rule_by_substring(names, "loadshape", rules, "rule_no", "pattern", "site")
     return (names.join(matched, "loadshape", "left")
             .select("loadshape", "rule_no", F.coalesce("site", F.lit("N/A")).alias("site")))

@@ -66,11 +66,11 @@ def allocated_site_hours(src: Sources, start=None, end=None, on_zero: str = "nul
 
 
 def latest_forecast(payloads: DataFrame) -> DataFrame:
-    return market.latest_per_hour(market.market_forecast_hourly(payloads), payloads, market.FORECAST_MEASURES)
+    return market.latest_per_hour(market.forecast_records(payloads), market.FORECAST_MEASURES)
 
 
 def latest_actual(payloads: DataFrame) -> DataFrame:
-    return market.latest_per_hour(market.market_actual_hourly(payloads), payloads, market.ACTUAL_MEASURES)
+    return market.latest_per_hour(market.actual_records(payloads), market.ACTUAL_MEASURES)
 
 
 MATCH_FLAGS = ("_availability_matched", "_forecast_matched", "_actual_matched")

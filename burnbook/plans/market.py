@@ -34,7 +34,10 @@ ACTUAL_MEASURES = (
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per payload and record: ``payload_id, feed, period_start, fetched_at, record_no,
     stamp, entries`` where ``entries`` holds the record's non-stamp keys, trimmed and unique."""
-    recs = payloads.select(
+    # A payload body is parsed in one task; spreading the payloads over the cluster's cores
+    # first lets them parse in parallel (an explicit count, which adaptive execution keeps).
+    spread = payloads.repartition(max(1, payloads.sparkSession.sparkContext.defaultParallelism))
+    recs = spread.select(
         "payload_id", "feed", "period_start", "fetched_at",
         F.posexplode(F.from_json("body", RECORDS_SCHEMA)).alias("record_no", "rec"))
     pairs = F.map_entries("rec")
@@ -89,6 +92,16 @@ def feed_stamp(stamp: str | Column = "stamp") -> Column:
 
 
 def market_forecast_hourly(payloads: DataFrame, tokens: dict = config.FORECAST_TOKENS) -> DataFrame:
+    """Forecast records as eight hourly measures (see :func:`forecast_records`)."""
+    return forecast_records(payloads, tokens).drop("fetched_at")
+
+
+def market_actual_hourly(payloads: DataFrame, tokens: dict = config.ACTUAL_TOKENS) -> DataFrame:
+    """Actual records as six hourly measures (see :func:`actual_records`)."""
+    return actual_records(payloads, tokens).drop("fetched_at")
+
+
+def forecast_records(payloads: DataFrame, tokens: dict = config.FORECAST_TOKENS) -> DataFrame:
     """Forecast records as eight hourly measures; records with a bad stamp keep a NULL datetime.
 
     Wind is the sum over zones (0 when every zone is missing); temperature and wind speed are
@@ -97,7 +110,7 @@ def market_forecast_hourly(payloads: DataFrame, tokens: dict = config.FORECAST_T
     recs = payload_records(payloads.filter(F.col("feed") == "forecast"))
     ng, coal = _one(tokens["offline_ng"]), _one(tokens["offline_coal"])
     return recs.select(
-        "payload_id", "record_no", feed_stamp().alias("datetime"),
+        "payload_id", "record_no", "fetched_at", feed_stamp().alias("datetime"),
         _one(tokens["load"]).alias("load_forecast"),
         _one(tokens["net_load"]).alias("net_load_forecast"),
         _sum(tokens["wind"]).alias("wind_forecast"),
@@ -107,7 +120,7 @@ def market_forecast_hourly(payloads: DataFrame, tokens: dict = config.FORECAST_T
         ng.alias("offline_ng_forecast"), coal.alias("offline_coal_forecast"))
 
 
-def market_actual_hourly(payloads: DataFrame, tokens: dict = config.ACTUAL_TOKENS) -> DataFrame:
+def actual_records(payloads: DataFrame, tokens: dict = config.ACTUAL_TOKENS) -> DataFrame:
     """Actual records as six hourly measures; records whose stamp does not parse are dropped.
 
     ``load_actual`` and ``net_load_actual`` are the vendor's bid-close day-ahead forecasts, kept
@@ -118,7 +131,7 @@ def market_actual_hourly(payloads: DataFrame, tokens: dict = config.ACTUAL_TOKEN
             .withColumn("datetime", feed_stamp()).filter(F.col("datetime").isNotNull()))
     wind_sum, temp_sum = _sum(tokens["wind"]), _sum(tokens["temperature"])
     return recs.select(
-        "payload_id", "record_no", "datetime",
+        "payload_id", "record_no", "fetched_at", "datetime",
         _one(tokens["load"]).alias("load_actual"),
         _one(tokens["net_load"]).alias("net_load_actual"),
         F.when(wind_sum != 0, wind_sum).alias("wind_actual"),
@@ -127,25 +140,21 @@ def market_actual_hourly(payloads: DataFrame, tokens: dict = config.ACTUAL_TOKEN
         (_one(tokens["offline_ng"]) + _one(tokens["offline_coal"])).alias("total_outages"))
 
 
-def _with_order(measures: DataFrame, payloads: DataFrame) -> DataFrame:
-    fetched = payloads.select("payload_id", "feed", "fetched_at")
-    return measures.filter(F.col("datetime").isNotNull()).join(fetched, "payload_id")
-
-
-def latest_per_hour(measures: DataFrame, payloads: DataFrame, columns) -> DataFrame:
+def latest_per_hour(measures: DataFrame, columns) -> DataFrame:
     """One row per datetime: the record with the latest fetched_at, then payload_id, then
     record_no. An aggregation (partial, then final) rather than a window, so each hour's copies
     are combined map-side before the shuffle."""
-    ordered = _with_order(measures, payloads)
+    ordered = measures.filter(F.col("datetime").isNotNull())
     pick = F.max_by(F.struct(*columns), F.struct("fetched_at", "payload_id", "record_no"))
     return ordered.groupBy("datetime").agg(pick.alias("_r")).select("datetime", *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def feed_hours(payloads: DataFrame) -> DataFrame:
     """Both feeds' records with a stamp: ``feed, datetime, payload_id, record_no, fetched_at``."""
-    fc = market_forecast_hourly(payloads).select("payload_id", "record_no", "datetime")
-    ac = market_actual_hourly(payloads).select("payload_id", "record_no", "datetime")
-    return _with_order(fc.unionByName(ac), payloads)
+    keep = ["payload_id", "record_no", "datetime", "fetched_at"]
+    fc = forecast_records(payloads).select(*keep, F.lit("forecast").alias("feed"))
+    ac = actual_records(payloads).select(*keep, F.lit("actual").alias("feed"))
+    return fc.unionByName(ac).filter(F.col("datetime").isNotNull())
 
 
 def feed_hourly_latest(payloads: DataFrame) -> DataFrame:

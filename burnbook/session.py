@@ -59,6 +59,21 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
+
+
+def materialize_small(df):
+    """Computes a small derived table once for reuse by several branches of a plan.
+
+    With a checkpoint folder the rows are written there (lineage cut, survives executor loss);
+    without one they are cached in executor memory.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_folder(spark).rstrip('/')}/burnbook/{name}/{uuid.uuid4().hex}"

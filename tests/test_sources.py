@@ -78,7 +78,7 @@ def test_feed_measures_and_latest_record(spark):
     assert first.wind_forecast == 4.0 and first.temperature_forecast == 10.0 and first.wind_speed_forecast is None
     assert first.offline_ng_forecast == 5.0 and first.total_offline_forecast is None
     assert got[1].datetime is None and got[1].wind_forecast == 0.0
-    latest = market.latest_per_hour(market.market_forecast_hourly(payloads), payloads, market.FORECAST_MEASURES).collect()
+    latest = market.latest_per_hour(market.forecast_records(payloads), market.FORECAST_MEASURES).collect()
     assert len(latest) == 1 and latest[0].load_forecast == 6.0
 
 
