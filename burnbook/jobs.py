@@ -18,7 +18,7 @@ from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
 from burnbook.operators import quality, splits, windows
 from burnbook.plans import availability, burn, features, forecast, generation, history, market, models
-from burnbook.session import configure, run_folder, shared_folder
+from burnbook.session import configure, materialize, run_folder, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
 
@@ -419,12 +419,13 @@ def forecast_inputs_hourly(spark: SparkSession, source_dir: str, start=None, end
     return rows.select(*cols)
 
 
-def future_frame(spark: SparkSession, source_dir: str, as_of=None, hours: int = config.HORIZON_HOURS) -> DataFrame:
+def future_frame(spark: SparkSession, source_dir: str, as_of=None, hours: int = config.HORIZON_HOURS,
+                 hist: DataFrame | None = None) -> DataFrame:
     """Complete week-ahead grid of model inputs per site."""
     src = _src(spark, source_dir)
     grid = forecast_horizon_grid(spark, source_dir, as_of, hours)
     avail = features.horizon_availability(grid, future_site_availability(spark, source_dir))
-    return features.future_frame(grid, avail, history_frame(spark, source_dir),
+    return features.future_frame(grid, avail, hist if hist is not None else history_frame(spark, source_dir),
                                  F.broadcast(history.latest_forecast(src.market_payloads)),
                                  F.broadcast(history.latest_actual(src.market_payloads)))
 
@@ -594,13 +595,14 @@ def week_ahead_forecast_hourly(spark: SparkSession, source_dir: str, as_of=None,
     src = _src(spark, source_dir)
     when = as_timestamp(as_of) or default_as_of(spark, source_dir)
     fitted = week_ahead_models(spark, source_dir, trees)
-    hist = history_frame(spark, source_dir)
+    # History feeds the seed rows, the heat-rate profile and the future frame: computed once.
+    hist = materialize(history_frame(spark, source_dir))
     start = features.horizon_start(when)
     seed = (windows.history_tail(hist, ["site"], start, config.HISTORY_TAIL_ROWS)
             .select("site", "datetime", F.col(config.LABEL).alias("burn")))
     limits = src.site_limits.groupBy("site").agg(F.min("capacity_mw").alias("capacity_mw"))
     rates = features.heat_rate_profile(hist)
-    frame = (future_frame(spark, source_dir, when, hours)
+    frame = (future_frame(spark, source_dir, when, hours, hist)
              .join(fitted.medians.select("site"), "site", "left_semi")
              .join(limits, "site", "left")
              .join(rates, ["site", "hour"], "left")

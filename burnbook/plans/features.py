@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from burnbook import config
 from burnbook.functions.expressions import add_hours, gas_day, gas_day_start, prefer_actual, ratio, zero_policy
 from burnbook.operators.windows import add_lags, fill_gaps, trailing_mean
+from burnbook.session import materialize_small
 
 LAG_COLUMNS = ("gas_lag_1", "gas_lag_24", "gas_roll_24")
 
@@ -93,11 +94,20 @@ def horizon_availability(grid: DataFrame, future: DataFrame) -> DataFrame:
             .select("site", "datetime", "availability_mw", "filled"))
 
 
-def last_known_utilization(history: DataFrame) -> DataFrame:
-    """The latest non-NULL utilization of each site in history."""
+def utilization_lookup(history: DataFrame) -> DataFrame:
+    """Per site and hour of day: the mean utilization, and the site's last known utilization.
+
+    One aggregation over history by (site, hour) yields the mean and each hour's latest non-NULL
+    value with its stamp; a window over that small table (24 rows per site) then picks the
+    site's latest. History is read once.
+    """
     u = ratio("hourly_site_gen_mw", "availability_mw")
-    return (history.withColumn("_u", u).filter(F.col("_u").isNotNull())
-            .groupBy("site").agg(F.max_by("_u", "datetime").alias("_last_u")))
+    known = F.when(u.isNotNull(), F.col("datetime"))
+    per_hour = (history.groupBy("site", F.hour("datetime").alias("hour"))
+                .agg(F.avg(u).alias("utilization"), F.max_by(u, known).alias("_u_at"), F.max(known).alias("_at")))
+    site = Window.partitionBy("site")
+    return (per_hour.withColumn("_last_u", F.max_by("_u_at", "_at").over(site))
+            .select("site", "hour", "utilization", "_last_u"))
 
 
 def future_frame(grid: DataFrame, availability: DataFrame, history: DataFrame,
@@ -107,11 +117,12 @@ def future_frame(grid: DataFrame, availability: DataFrame, history: DataFrame,
     Utilization comes from the site's hour-of-day profile, else its last known value. Both
     lookups and the hourly feeds are small (sites x 24, sites, hours of the horizon).
     """
-    profile = utilization_profile(history)
+    lookup = materialize_small(utilization_lookup(history))
+    last_known = lookup.select("site", "_last_u").distinct()
     rows = (grid.join(availability.select("site", "datetime", "availability_mw"), ["site", "datetime"], "left")
             .withColumn("hour", F.hour("datetime"))
-            .join(profile, ["site", "hour"], "left")
-            .join(last_known_utilization(history), "site", "left")
+            .join(lookup.drop("_last_u"), ["site", "hour"], "left")
+            .join(last_known, "site", "left")
             .withColumn("utilization", F.coalesce("utilization", "_last_u"))
             .join(forecast, "datetime", "left")
             .join(actual, "datetime", "left"))

@@ -63,6 +63,11 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
 
 
+def materialize(df):
+    """Computes a table once for reuse by several branches of a plan (see materialize_small)."""
+    return materialize_small(df)
+
+
 def materialize_small(df):
     """Computes a small derived table once for reuse by several branches of a plan.
 
