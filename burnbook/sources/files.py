@@ -4,7 +4,7 @@ Sheets drift in header order, case and spacing, so they are landed as long cells
 ``(source_file, sheet, row_no, col_no, name, value, modified_at)`` whose schema never changes;
 all typing happens later in Spark. Files are decoded on the executors: a ``binaryFile`` scan
 hands each file's bytes to a pandas function that unzips a workbook (an ``.xlsx`` is zipped XML)
-or splits a CSV, so the work is spread by file and no file passes through the driver.
+or splits a CSV, so the work is spread by file and no file passes through the Spark driver.
 """
 
 from __future__ import annotations
