@@ -214,3 +214,32 @@ def last_parenthesised(c: ColumnLike) -> Column:
 def normalize_header(c: ColumnLike) -> Column:
     """Header text trimmed, lower-cased, inner white space collapsed to one space."""
     return F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+
+
+def map_area_to_site(area: ColumnLike, mapping: dict[str, str]) -> Column:
+    """Site of a trading area from a literal map (keys compared upper-cased and trimmed); an
+    unmapped area passes through as itself. For mapping tables, join instead (plans.burn)."""
+    key = norm_key(area)
+    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k.strip().upper()), F.lit(v))])
+    return F.coalesce(F.try_element_at(lookup, key), key) if mapping else key
+
+
+def classify_series(name: ColumnLike, rules: list[tuple[str, str]], default: str = "N/A") -> Column:
+    """Site of a series from ordered ``(pattern, site)`` rules: the first pattern occurring in the
+    name, ignoring case, wins. For rule tables, use the equi-join matcher (operators.matching)."""
+    upper = F.upper(_col(name))
+    out = None
+    for pattern, site in rules:
+        cond = upper.contains(pattern.upper())
+        out = F.when(cond, F.lit(site)) if out is None else out.when(cond, F.lit(site))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))
+
+
+def site_from_unit(unit: ColumnLike, prefixes: list[str]) -> Column:
+    """Leading site code of a unit name (the longest matching prefix), upper-cased; NULL if none."""
+    upper = F.upper(_col(unit))
+    out = None
+    for code in sorted(prefixes, key=len, reverse=True):
+        cond = upper.startswith(code.upper())
+        out = F.when(cond, F.lit(code.upper())) if out is None else out.when(cond, F.lit(code.upper()))
+    return F.lit(None).cast("string") if out is None else out

@@ -65,3 +65,12 @@ def test_header_normalization_and_last_parentheses(spark):
     got = _one(spark, [(" asgv1  -  High Effective  Limit ", " Wind Zone 1 (WINDGEN_HOURLY) ")], "h string, k string",
                X.normalize_header("h"), X.last_parenthesised(F.trim("k")))
     assert got == [("asgv1 - high effective limit", "WINDGEN_HOURLY")]
+
+
+def test_literal_lookups(spark):
+    df = spark.createDataFrame([(" sage asgv ", "CNTR.X.ASGV1 - Net Generation", "asgv12"), ("Other", "Station", "ZZ1")],
+                               "area string, series string, unit string")
+    got = df.select(X.map_area_to_site("area", {"Sage ASGV": "ASGV"}),
+                    X.classify_series("series", [("asgv", "ASGV"), ("ASGV1", "OTHER")]),
+                    X.site_from_unit("unit", ["AS", "ASGV"])).collect()
+    assert [tuple(r) for r in got] == [("ASGV", "ASGV", "ASGV"), ("OTHER", "N/A", None)]
