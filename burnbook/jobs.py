@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import availability, burn, features, forecast, generation, history, market, models
+from burnbook.plans import availability, burn, features, forecast, generation, history, market, models, trends
 from burnbook.session import configure, materialize, run_folder, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
@@ -174,6 +174,19 @@ def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.feed_schema_drift(_src(spark, source_dir).market_payloads)
 
 
+
+def feed_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean absolute and signed error of each forecast measure against its actual."""
+    src = _src(spark, source_dir)
+    return trends.feed_forecast_error(history.latest_forecast(src.market_payloads),
+                                      history.latest_actual(src.market_payloads))
+
+
+def availability_drop_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and hour, how each week-ahead drop file revised the drop before it."""
+    src = _src(spark, source_dir)
+    return trends.availability_drop_changes(src.availability_cells, src.series_rules)
+
 # History --------------------------------------------------------------------------------------
 
 def history_frame(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
@@ -301,6 +314,13 @@ def daily_heat_rate(spark: SparkSession, source_dir: str, start=None, end=None)
                     heat_rate("daily_gas_burn_MMBtu", "daily_site_gen_mw").alias("gas_per_mw")))
 
 
+
+def site_heat_rate_trend(spark: SparkSession, source_dir: str, start=None, end=None,
+                         days: int = trends.TREND_DAYS) -> DataFrame:
+    """Rolling heat rate per site over the last ``days`` gas days, flagged against the band."""
+    return trends.heat_rate_trend(
+        daily_heat_rate(spark, source_dir, start, end).drop("gas_per_mw"), days)
+
 def utilization_profile(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Mean utilization per site and hour of day."""
     return features.utilization_profile(history_frame(spark, source_dir, start, end))

@@ -567,3 +567,56 @@ SELECT a.datetime, a.site, a.availability_mw, f.load_forecast, f.net_load_foreca
        CAST(month(a.datetime) AS INTEGER) AS month, CAST(year(a.datetime) AS INTEGER) AS year,
        CAST(a.datetime - INTERVAL 10 HOUR AS DATE) AS gas_day, 'HE' || CAST(hour(a.datetime) + 1 AS VARCHAR) AS hour_end
 FROM future_site_rows a LEFT JOIN forecast_latest f USING (datetime)"""
+
+SITE_HEAT_RATE_TREND_SQL = f"""
+WITH {BURN_LINES_CTE},{GENERATION_CTE},
+days AS (
+  SELECT d.site, d.gas_day, b.daily_gas_burn_MMBtu, d.daily_site_gen_mw,
+         b.daily_gas_burn_MMBtu / nullif(d.daily_site_gen_mw, 0) AS gas_per_mw,
+         CAST(d.gas_day - DATE '1970-01-01' AS BIGINT) AS day_no
+  FROM site_days d LEFT JOIN daily_burn b USING (site, gas_day)
+),
+rolled AS (
+  SELECT *,
+    sum(daily_gas_burn_MMBtu) OVER w AS burn_window,
+    sum(CASE WHEN daily_gas_burn_MMBtu IS NOT NULL THEN daily_site_gen_mw END) OVER w AS gen_window,
+    count(daily_gas_burn_MMBtu) OVER w AS days_with_burn
+  FROM days
+  WINDOW w AS (PARTITION BY site ORDER BY day_no RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT site, gas_day, daily_gas_burn_MMBtu, daily_site_gen_mw, gas_per_mw, days_with_burn, burn_window,
+       gen_window, burn_window / nullif(gen_window, 0) AS gas_per_mw_window,
+       CASE WHEN gen_window <> 0 THEN burn_window / gen_window <= 5 OR burn_window / gen_window >= 20 END AS outside_band
+FROM rolled"""
+
+AVAILABILITY_DROP_CHANGES_SQL = "WITH " + _decoded_cells_cte(
+    "drops", f"starts_with(source_file, 'forecast/') AND {NOT_LOCK}") + """,
+drop_times AS (SELECT source_file, max(modified_at) AS modified_at FROM drops_cells GROUP BY source_file),
+drop_sites AS (
+  SELECT p.*, t.modified_at FROM (
+    SELECT source_file, site, datetime, coalesce(sum(availability_mw), 0.0) AS availability_mw
+    FROM drops_unit_rows WHERE site IS NOT NULL GROUP BY source_file, site, datetime) p
+  JOIN drop_times t USING (source_file)
+)
+SELECT site, datetime, row_number() OVER w AS version, source_file, modified_at, availability_mw,
+       lag(source_file) OVER w AS previous_file, lag(availability_mw) OVER w AS previous_availability_mw,
+       availability_mw - lag(availability_mw) OVER w AS change_mw
+FROM drop_sites
+WINDOW w AS (PARTITION BY site, datetime ORDER BY modified_at, source_file)"""
+
+_FEED_PAIRS = (("load", "load_forecast", "load_actual"), ("net_load", "net_load_forecast", "net_load_actual"),
+               ("wind", "wind_forecast", "wind_actual"), ("temperature", "temperature_forecast", "temperature_actual"),
+               ("wind_speed", "wind_speed_forecast", "wind_speed_actual"),
+               ("total_offline", "total_offline_forecast", "total_outages"))
+FEED_FORECAST_ERROR_SQL = f"""
+WITH {FORECAST_CTE},{ACTUAL_CTE},
+paired AS (
+  SELECT f.datetime, {", ".join(f"f.{fc}, a.{ac}" for _, fc, ac in _FEED_PAIRS)}
+  FROM forecast_latest f JOIN actual_latest a USING (datetime)
+),
+errors AS (
+  {" UNION ALL ".join(f"SELECT CAST(date_trunc('month', datetime) AS DATE) AS month, '{m}' AS measure, "
+                      f"{fc} - {ac} AS err FROM paired" for m, fc, ac in _FEED_PAIRS)}
+)
+SELECT month, measure, count(err) AS hours, avg(abs(err)) AS mae, avg(err) AS bias
+FROM errors GROUP BY month, measure"""
