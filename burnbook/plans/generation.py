@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from burnbook import config
 from burnbook.functions.expressions import add_hours, gas_day, hour_ending_label, hour_label
+from burnbook.operators.joins import broadcast_if_small
 from burnbook.operators.matching import first_rule_by_substring
 from burnbook.session import materialize_small
 from burnbook.sources.warehouse import between_dates
@@ -63,7 +64,9 @@ def unit_generation_hourly(profile: DataFrame, rules: DataFrame, start=None, end
     """
     wide = daily_meter_rows(profile, start, end, suffix)
     series = between_dates(profile, "begtime", start, end).select("loadshape")
-    sites = series_site_assignment(series, rules).select("loadshape", "site")
+    # One row per meter series: broadcast after its size is checked, so the wide meter rows are
+    # never shuffled just to receive their site.
+    sites = broadcast_if_small(series_site_assignment(series, rules).select("loadshape", "site"))
     long = (wide.join(sites, "loadshape", "left")
             .select("begtime", "loadshape", "site", F.posexplode(F.array(*HOURS)).alias("_pos", "hourly_mw")))
     n = F.col("_pos") + 1
