@@ -563,11 +563,7 @@ def model_error_by_site(spark: SparkSession, source_dir: str, train: float = 0.8
     fitted = models.fit_site_models(spark, rows.filter(F.col("split") == "train"), spec,
                                     _model_folder(spark, source_dir, spec, f"fraction_split:{train}"))
     scored = models.score(rows, fitted, ["datetime", "split", config.LABEL])
-    err = F.abs(F.col(config.LABEL) - F.col("prediction"))
-    test = scored.filter(F.col("split") == "test").groupBy("site").agg(
-        F.lit("test").alias("split"), F.count("*").alias("rows"), F.avg(err).alias("mae"))
-    whole = scored.groupBy("site").agg(F.lit("all").alias("split"), F.count("*").alias("rows"), F.avg(err).alias("mae"))
-    return test.unionByName(whole)
+    return models.mae_by_site(scored, config.LABEL)
 
 
 def default_cut(spark: SparkSession, source_dir: str) -> dt.datetime:

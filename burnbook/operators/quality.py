@@ -54,6 +54,11 @@ def reconcile_totals(stages: Sequence[tuple[str, DataFrame, str]], keys: Sequenc
             .withColumn("diff", F.col("total_mw") - F.coalesce("_first", F.lit(0.0))).drop("_first"))
 
 
+def missing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct ``keys`` of ``left`` that ``right`` does not have (NULL keys never match)."""
+    return left.select(*keys).distinct().join(right.select(*keys), list(keys), "left_anti")
+
+
 def over_limit(df: DataFrame, value: str, limit: str, excess: str | None = None) -> DataFrame:
     """Rows where ``value`` exceeds ``limit`` strictly; both must be present."""
     rows = df.filter(F.col(value).isNotNull() & F.col(limit).isNotNull() & (F.col(value) > F.col(limit)))

@@ -76,6 +76,17 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
+def unpivot_hours(df: DataFrame, ids: Sequence[str], hours: Sequence[str], number: str = "hour_no",
+                  value: str = "hourly_mw") -> DataFrame:
+    """Hour columns to rows: ``(ids..., number, value)``, ``number`` counting the columns from 1.
+
+    Empty cells stay as NULL rows. The columns are exploded by position, so the hour number
+    comes with the row instead of being parsed back out of a column label.
+    """
+    exploded = F.posexplode(F.array(*[F.col(h).cast("double") for h in hours])).alias("_pos", value)
+    return df.select(*ids, exploded).select(*ids, (F.col("_pos") + 1).alias(number), value)
+
+
 def unpivot_units(df: DataFrame, ids: Sequence[str], marker: str = "high effective limit",
                   unit: str = "unit", value: str = "availability_mw") -> DataFrame:
     """Wide unit columns (headers containing ``marker``) to ``(unit, value)`` rows; the unit is

@@ -15,6 +15,7 @@ from burnbook import config
 from burnbook.functions.expressions import add_hours, gas_day, hour_ending_label, hour_label
 from burnbook.operators.joins import broadcast_if_small
 from burnbook.operators.matching import first_rule_by_substring
+from burnbook.operators.reshape import unpivot_hours
 from burnbook.session import materialize_small
 from burnbook.sources.warehouse import between_dates
 
@@ -59,17 +60,15 @@ def unit_generation_hourly(profile: DataFrame, rules: DataFrame, start=None, end
     """One row per series and hour-ending stamp with gas day and site; NULLs and spikes kept.
 
     The site is attached to the wide rows before the unpivot, so the join sees 1/24 of the rows.
-    The 24 hour columns are exploded by position (empty cells stay as NULL rows), which gives
-    the hour number directly instead of parsing it back out of a column label on every row.
+    The 24 hour columns are exploded by position (empty cells stay as NULL rows).
     """
     wide = daily_meter_rows(profile, start, end, suffix)
     series = between_dates(profile, "begtime", start, end).select("loadshape")
     # One row per meter series: broadcast after its size is checked, so the wide meter rows are
     # never shuffled just to receive their site.
     sites = broadcast_if_small(series_site_assignment(series, rules).select("loadshape", "site"))
-    long = (wide.join(sites, "loadshape", "left")
-            .select("begtime", "loadshape", "site", F.posexplode(F.array(*HOURS)).alias("_pos", "hourly_mw")))
-    n = F.col("_pos") + 1
+    long = unpivot_hours(wide.join(sites, "loadshape", "left"), ["begtime", "loadshape", "site"], HOURS)
+    n = F.col("hour_no")
     ts = add_hours("begtime", n)
     return long.select(ts.alias("datetime"), gas_day(ts).alias("gas_day"), hour_label(n).alias("hour"), "site",
                        "loadshape", "hourly_mw")

@@ -92,18 +92,63 @@ def _decode(root: str):
     return run
 
 
+def _listing(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+            .load(root))
+
+
 def read_sheet_cells(spark: SparkSession, root: str, glob: str = "*.{xlsx,csv}") -> DataFrame:
     """Every cell of every workbook and CSV file below ``root`` as long cells.
 
     ``source_file`` is the path relative to ``root``; ``modified_at`` the file's modification time.
     Lock files (``~$`` names) are read like any other file and can be filtered downstream.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .load(root))
     prefix = root.rstrip("/").split(":", 1)[-1]
+    return _listing(spark, root, glob).mapInPandas(_decode(prefix), CELL_SCHEMA)
+
+
+def read_latest_drop(spark: SparkSession, root: str, glob: str = "*.xlsx", path: str | None = None) -> DataFrame:
+    """Cells of the newest file of each folder below ``root`` (or of ``path`` alone when given).
+
+    Newest means the latest modification time, ties going to the greater path; lock files
+    (``~$`` names) are never candidates. Only the file listing is read to choose (the content
+    column is pruned), so the choice costs no file bytes. Fails when no file matches.
+    """
+    prefix = root.rstrip("/").split(":", 1)[-1]
+    if path is not None:
+        files = spark.read.format("binaryFile").load(path)
+    else:
+        listing = (_listing(spark, root, glob).select("path", "modificationTime")
+                   .filter(~F.regexp_extract("path", r"[^/]*$", 0).startswith("~$"))
+                   .withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)))
+        newest = (listing.groupBy("folder")
+                  .agg(F.max_by("path", F.struct("modificationTime", "path")).alias("path")))
+        # One row per folder: the list of files to read is metadata, not data.
+        chosen = [r["path"] for r in newest.collect()]
+        if not chosen:
+            raise FileNotFoundError(f"no file matching {glob!r} below {root}")
+        files = spark.read.format("binaryFile").load(chosen)
     return files.mapInPandas(_decode(prefix), CELL_SCHEMA)
 
 
+PAYLOAD_COLUMNS = ("payload_id", "feed", "period_start", "fetched_at", "body")
+
+
+def read_series_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Vendor response files (each a JSON array of hourly records) as landed feed payloads.
+
+    One row per file with the ``market_payloads`` columns: the id is a hash of the file path,
+    ``fetched_at`` the file's modification time and ``period_start`` NULL (the records carry
+    their own stamps). The result feeds the market plans exactly like the landed table.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"), F.lit(feed).alias("feed"),
+        F.lit(None).cast("timestamp_ntz").alias("period_start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"))
+
+
 def read_csv_set(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """Many CSV files whose headers differ, appended by (normalised) column name.
 

@@ -73,3 +73,36 @@ def test_csv_set_binds_values_by_name(spark, tmp_path):
     df = files.read_csv_set(spark, [str(tmp_path / n) for n in ("one.csv", "two.csv", "three.csv")])
     got = sorted((r.t, r.a, r.b, r.c) for r in df.collect())
     assert got == [("1", "10", "20", None), ("2", "11", "21", None), ("3", "12", None, "x")]
+
+
+def test_latest_drop_reads_only_the_newest_file_of_each_folder(spark, tmp_path):
+    import os
+
+    # Made-up week-ahead drops: two versions for one site, one for another, and a lock file.
+    root = tmp_path / "forecast"
+    for site in ("AB", "CD"):
+        (root / site).mkdir(parents=True)
+    sheet = [("Availability", [["DateTime", "AB1 - High Effective Limit"], ["2025-01-01 00:00:00", 5]])]
+    for name, when in (("AB/avail_20250101_0800.xlsx", 100), ("AB/avail_20250101_1200.xlsx", 200),
+                       ("AB/~$avail_20250101_1300.xlsx", 300), ("CD/avail_20250101_0900.xlsx", 150)):
+        _write_xlsx(root / name, sheet)
+        os.utime(root / name, (when, when))
+    got = {r.source_file for r in files.read_latest_drop(spark, str(root)).collect()}
+    assert got == {"AB/avail_20250101_1200.xlsx", "CD/avail_20250101_0900.xlsx"}
+    one = {r.source_file for r in files.read_latest_drop(spark, str(root), path=str(root / "AB/avail_20250101_0800.xlsx")).collect()}
+    assert one == {"AB/avail_20250101_0800.xlsx"}
+
+
+def test_series_json_files_parse_like_landed_payloads(spark, tmp_path):
+    from burnbook.plans import market
+
+    # A made-up vendor response: two hourly records, keys padded as in refetched months.
+    (tmp_path / "fc.json").write_text(
+        '[{"DATETIME": "1/2/2025 1:00:00", " ERCOT (LOAD_FORECAST) ": "100", "ERCOT (WINDFCST_HOURLY)": "7"},'
+        ' {"DATETIME": "1/2/2025 2:00:00", "ERCOT (LOAD_FORECAST)": "N/A", "ERCOT (WINDFCST_HOURLY)": "8"}]')
+    payloads = files.read_series_json(spark, str(tmp_path / "fc.json"), "forecast")
+    assert payloads.columns == list(files.PAYLOAD_COLUMNS)
+    rows = {r.datetime: r for r in market.market_forecast_hourly(payloads).collect()}
+    assert rows[dt.datetime(2025, 1, 2, 0)].load_forecast == 100.0
+    assert rows[dt.datetime(2025, 1, 2, 1)].load_forecast is None
+    assert rows[dt.datetime(2025, 1, 2, 1)].wind_forecast == 8.0

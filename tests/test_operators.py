@@ -141,3 +141,19 @@ def test_horizon_is_seven_whole_gas_days(spark):
     rows = grid.filter(F.col("site") == "A").orderBy("datetime").collect()
     assert rows[0].datetime == D(2024, 1, 1, 10) and len(rows) == 168
     assert grid.groupBy("site", "gas_day").count().filter(F.col("count") != 24).count() == 0
+
+
+def test_missing_keys_are_distinct_and_null_keys_never_match(spark):
+    left = spark.createDataFrame([("S", 1), ("S", 1), ("S", 2), (None, 3)], "site string, d int")
+    right = spark.createDataFrame([("S", 2), (None, 3)], "site string, d int")
+    got = [(r.site, r.d) for r in quality.missing_keys(left, right, ["site", "d"]).collect()]
+    assert len(got) == 2 and set(got) == {(None, 3), ("S", 1)}
+
+
+def test_mae_by_site_reports_held_out_and_all_rows(spark):
+    from burnbook.plans import models
+
+    rows = [("S", "train", 10.0, 9.0), ("S", "test", 10.0, 13.0), ("S", "test", None, 1.0), ("R", "train", 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "site string, split string, y double, prediction double")
+    got = {(r.site, r.split): (r.rows, r.mae) for r in models.mae_by_site(df, "y").collect()}
+    assert got == {("S", "test"): (2, 3.0), ("S", "all"): (3, 2.0), ("R", "all"): (1, 0.0)}

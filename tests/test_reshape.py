@@ -60,3 +60,11 @@ def test_rebuild_and_format_timestamps(spark):
     assert r.t == dt.datetime(2024, 1, 2, 13)
     assert df.select(reshape.format_minute(reshape.rebuild_timestamp(
         F.col("y"), F.col("m"), F.col("d"), F.col("h")))).first()[0] == "2024-01-02 13:00"
+
+
+def test_unpivot_hours_numbers_columns_and_keeps_empty_cells(spark):
+    from burnbook.operators.reshape import unpivot_hours
+
+    df = spark.createDataFrame([("a", 1.0, None, 3.0)], "id string, h1 double, h2 double, h3 double")
+    got = [(r.id, r.hour_no, r.hourly_mw) for r in unpivot_hours(df, ["id"], ["h1", "h2", "h3"]).collect()]
+    assert sorted(got, key=lambda t: t[1]) == [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0)]
