@@ -404,8 +404,7 @@ def history_tail(spark: SparkSession, source_dir: str, before=None, n: int = con
 
 
 def _sites(spark, source_dir) -> DataFrame:
-    src = _src(spark, source_dir)
-    return generation.series_site_assignment(src.loadshape_profile, src.series_rules).select("site").distinct()
+    return _sites_of(_src(spark, source_dir))
 
 
 def forecast_horizon_grid(spark: SparkSession, source_dir: str, as_of=None,
@@ -605,20 +604,22 @@ def direct_forecast_daily(spark: SparkSession, source_dir: str, cut=None, trees=
             .agg(F.sum("predicted_gas_burn").alias("predicted"), F.sum("actual_gas_burn").alias("actual")))
 
 
-def week_ahead_forecast_hourly(spark: SparkSession, source_dir: str, as_of=None, trees=None,
-                               hours: int = config.HORIZON_HOURS) -> DataFrame:
-    """Recursive 168-hour burn forecast per site under availability limits."""
-    src = _src(spark, source_dir)
-    when = as_timestamp(as_of) or default_as_of(spark, source_dir)
-    fitted = week_ahead_models(spark, source_dir, trees)
-    # History feeds the seed rows, the heat-rate profile and the future frame: computed once.
-    hist = materialize(history_frame(spark, source_dir))
+def _recursive_week(spark: SparkSession, src: Sources, hist: DataFrame, fitted: models.ModelSet, when: dt.datetime,
+                    hours: int, avail: DataFrame, actual_feed: DataFrame) -> DataFrame:
+    """The recursion from ``when`` over ``hours``: seed rows, the input grid and the constraints.
+
+    ``hist`` is the history known at the start, ``avail`` the declared availability per site and
+    hour, ``actual_feed`` the actual drivers known at the start.
+    """
     start = features.horizon_start(when)
     seed = (windows.history_tail(hist, ["site"], start, config.HISTORY_TAIL_ROWS)
             .select("site", "datetime", F.col(config.LABEL).alias("burn")))
     limits = src.site_limits.groupBy("site").agg(F.min("capacity_mw").alias("capacity_mw"))
     rates = features.heat_rate_profile(hist)
-    frame = (future_frame(spark, source_dir, when, hours, hist)
+    grid = features.horizon_grid(_sites_of(src), when, hours)
+    filled = features.horizon_availability(grid, avail)
+    frame = (features.future_frame(grid, filled, hist, F.broadcast(history.latest_forecast(src.market_payloads)),
+                                   F.broadcast(actual_feed))
              .join(fitted.medians.select("site"), "site", "left_semi")
              .join(limits, "site", "left")
              .join(rates, ["site", "hour"], "left")
@@ -628,6 +629,68 @@ def week_ahead_forecast_hourly(spark: SparkSession, source_dir: str, as_of=None,
                       heat_rate("predicted_gas_burn", "gas_per_mw").alias("implied_mw"))
 
 
+def _sites_of(src: Sources) -> DataFrame:
+    return generation.series_site_assignment(src.loadshape_profile, src.series_rules).select("site").distinct()
+
+
+def week_ahead_forecast_hourly(spark: SparkSession, source_dir: str, as_of=None, trees=None,
+                               hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Recursive 168-hour burn forecast per site under availability limits."""
+    src = _src(spark, source_dir)
+    when = as_timestamp(as_of) or default_as_of(spark, source_dir)
+    fitted = week_ahead_models(spark, source_dir, trees)
+    # History feeds the seed rows, the heat-rate profile and the future frame: computed once.
+    hist = materialize(history_frame(spark, source_dir))
+    return _recursive_week(spark, src, hist, fitted, when, hours,
+                           availability.future_site_availability(src.availability_cells, src.series_rules),
+                           history.latest_actual(src.market_payloads))
+
+
+def default_backtest_as_of(spark: SparkSession, source_dir: str) -> dt.datetime:
+    """A backtest starts a week before the end of metered history, so its week has actuals."""
+    return default_as_of(spark, source_dir) - dt.timedelta(days=7)
+
+
+def week_ahead_forecast_accuracy(spark: SparkSession, source_dir: str, as_of=None, trees=None,
+                                 hours: int = config.HORIZON_HOURS) -> DataFrame:
+    """Backtest: the week-ahead recursion run from a past instant, scored against allocated burn.
+
+    Everything the forecast uses is cut at the horizon start: models are fitted on the training
+    rows before it, seeds and profiles come from history before it, and the actual feed is read
+    only before it (the forecast feed stands in for the drivers, as it would have). Availability
+    is the declared availability of the monthly sheets for the horizon hours. Per site, one row
+    for hours and one for gas days: ``periods`` compared (actual burn present), mean absolute
+    error, mean signed error (predicted minus actual) and both totals over those periods.
+    """
+    src = _src(spark, source_dir)
+    when = as_timestamp(as_of) or default_backtest_as_of(spark, source_dir)
+    start = features.horizon_start(when)
+    bound = F.lit(start).cast("timestamp_ntz")
+    hist = materialize(history_frame(spark, source_dir))
+    known = hist.filter(F.col("datetime") < bound)
+    spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+    fitted = models.fit_site_models(spark, features.training_table(known), spec,
+                                    _model_folder(spark, source_dir, spec, f"backtest:{start.isoformat()}"))
+    actual_known = history.latest_actual(src.market_payloads).filter(F.col("datetime") < bound)
+    declared = hist.select("site", "datetime", "availability_mw")
+    predicted = _recursive_week(spark, src, known, fitted, when, hours, declared, actual_known)
+    actual = hist.select("site", "datetime", F.col(config.LABEL).alias("actual_gas_burn"))
+    hourly = (predicted.join(actual, ["site", "datetime"], "left")
+              .filter(F.col("actual_gas_burn").isNotNull() & F.col("predicted_gas_burn").isNotNull()))
+    daily = (hourly.groupBy("site", "gas_day")
+             .agg(F.sum("predicted_gas_burn").alias("predicted_gas_burn"),
+                  F.sum("actual_gas_burn").alias("actual_gas_burn")))
+
+    def summary(rows: DataFrame, resolution: str) -> DataFrame:
+        err = F.col("predicted_gas_burn") - F.col("actual_gas_burn")
+        return rows.groupBy("site").agg(
+            F.lit(resolution).alias("resolution"), F.count("*").alias("periods"), F.avg(F.abs(err)).alias("mae"),
+            F.avg(err).alias("bias"), F.sum("actual_gas_burn").alias("actual_total"),
+            F.sum("predicted_gas_burn").alias("predicted_total"))
+
+    return summary(hourly, "hour").unionByName(summary(daily, "gas_day"))
+
+
 def week_ahead_forecast_daily(spark: SparkSession, source_dir: str, as_of=None, trees=None) -> DataFrame:
     """Week-ahead predicted burn totalled per site and gas day."""
     return (week_ahead_forecast_hourly(spark, source_dir, as_of, trees).groupBy("site", "gas_day")

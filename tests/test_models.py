@@ -95,6 +95,20 @@ def test_week_ahead_forecast_shape(spark):
     assert daily.groupBy("site").count().filter(F.col("count") != 7).count() == 0
 
 
+def test_backtest_scores_each_site_by_hour_and_gas_day(spark):
+    folder = data_dir("sf0.01")
+    rows = jobs.week_ahead_forecast_accuracy(spark, folder, trees=3).collect()
+    by_site = {}
+    for r in rows:
+        by_site.setdefault(r.site, {})[r.resolution] = r
+    assert by_site and all(set(v) == {"hour", "gas_day"} for v in by_site.values())
+    for v in by_site.values():
+        assert 0 < v["hour"].periods <= 168 and 0 < v["gas_day"].periods <= 7
+        assert v["hour"].mae >= 0 and v["gas_day"].mae >= 0
+        # Both resolutions compare the same hours, so their totals agree.
+        assert abs(v["hour"].actual_total - v["gas_day"].actual_total) <= 1e-6 * max(1.0, abs(v["hour"].actual_total))
+
+
 def test_forecast_files_are_per_site_and_time_ordered(spark, tmp_path):
     folder = data_dir("sf0.01")
     out = str(tmp_path / "files")
