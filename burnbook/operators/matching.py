@@ -42,22 +42,22 @@ def first_rule_by_substring(names: DataFrame, name_col: str, rules: DataFrame, o
         F.min(F.when(F.length(pattern_col) == 0, F.struct(order_col, value_col))).alias("empty"),
     ).first()
     max_len = int(stats["max_len"] or 0)
-    keyed = rules.select(F.upper(pattern_col).alias("_piece"), order_col, value_col)
+    keyed = rules.select(F.upper(pattern_col).alias("_piece"), order_col)
     found = None
     if max_len > 0:
         pieces = names.select(name_col, F.explode(_substrings(F.upper(name_col), max_len)).alias("_piece"))
-        found = pieces.join(keyed, "_piece").select(name_col, F.struct(order_col, value_col).alias("_rule"))
+        found = pieces.join(keyed, "_piece").select(name_col, order_col)
     if stats["empty"] is not None:
         # An empty pattern occurs in every name.
-        everyone = names.select(name_col, F.struct(F.lit(stats["empty"][0]).alias(order_col),
-                                                   F.lit(stats["empty"][1]).alias(value_col)).alias("_rule"))
+        everyone = names.select(name_col, F.lit(stats["empty"][0]).alias(order_col))
         found = everyone if found is None else found.unionByName(everyone)
     if found is None:
         return names.select(name_col, F.lit(None).cast("bigint").alias(order_col),
                             F.lit(None).cast("string").alias(value_col)).limit(0)
-    return (found.groupBy(name_col).agg(F.min("_rule").alias("_rule"))
-            .select(name_col, F.col(f"_rule.{order_col}").alias(order_col),
-                    F.col(f"_rule.{value_col}").alias(value_col)))
+    # The winning rule number is a hash aggregate over a number; its value is joined back
+    # (rule numbers are unique), rather than carrying text through a sort-based aggregate.
+    first = found.groupBy(name_col).agg(F.min(order_col).alias(order_col))
+    return first.join(rules.select(order_col, value_col), order_col).select(name_col, order_col, value_col)
 
 
 def longest_prefix_code(names: DataFrame, name_col: str, codes: DataFrame, code_col: str) -> DataFrame:
@@ -71,6 +71,9 @@ def longest_prefix_code(names: DataFrame, name_col: str, codes: DataFrame, code_
     keyed = (codes.select(F.upper(code_col).alias("_piece"), F.col(code_col)).distinct()
              .groupBy("_piece").agg(F.max(code_col).alias(code_col)))
     pieces = names.select(name_col, F.explode(_prefixes(F.upper(name_col), max_len)).alias("_piece"))
-    return (pieces.join(keyed, "_piece")
-            .groupBy(name_col)
-            .agg(F.max_by(code_col, F.length("_piece")).alias(code_col)))
+    # The longest matching prefix is found by its length (a hash aggregate over a number); the
+    # code is then looked up by that prefix.
+    longest = (pieces.join(keyed.select("_piece"), "_piece")
+               .groupBy(name_col).agg(F.max(F.length("_piece")).alias("_len")))
+    return (longest.withColumn("_piece", F.upper(F.substring(F.col(name_col), 1, F.col("_len"))))
+            .join(keyed, "_piece").select(name_col, code_col))

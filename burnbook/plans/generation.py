@@ -66,7 +66,7 @@ def unit_generation_hourly(profile: DataFrame, rules: DataFrame, start=None, end
     series = between_dates(profile, "begtime", start, end).select("loadshape")
     # One row per meter series: broadcast after its size is checked, so the wide meter rows are
     # never shuffled just to receive their site.
-    sites = broadcast_if_small(series_site_assignment(series, rules).select("loadshape", "site"))
+    sites = broadcast_if_small(materialize_small(series_site_assignment(series, rules).select("loadshape", "site")))
     long = unpivot_hours(wide.join(sites, "loadshape", "left"), ["begtime", "loadshape", "site"], HOURS)
     n = F.col("hour_no")
     ts = add_hours("begtime", n)
