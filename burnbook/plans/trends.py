@@ -6,7 +6,7 @@
 * Availability revisions: each week-ahead drop file declares availability per site and hour;
   successive drops of the same hour are compared, so a planner sees what changed and when.
 * Feed error: the forecast feed against the actual feed, hour by hour, summarised per month and
-  measure, to judge how far the forecast drivers of the models can be trusted.
+  measure, to see how far the forecast drivers of the models can be trusted.
 
 Every window is partitioned by site (and hour); a partition holds one row per gas day of the
 span, or one row per drop version of one hour, however many sites there are.
@@ -23,7 +23,7 @@ from burnbook.plans import availability
 
 TREND_DAYS = 7
 
-# Forecast measure and the actual measure it is judged against, in feed column order.
+# Forecast measure and the actual measure it is compared with, in feed column order.
 FEED_PAIRS = (
     ("load", "load_forecast", "load_actual"),
     ("net_load", "net_load_forecast", "net_load_actual"),
