@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimension tables at or below this many rows are broadcast to every task. The tables checked
+# here (one row per meter series, or per file and column header) have a few short columns, about
+# 100 bytes a row, so the bound keeps a broadcast near 50 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

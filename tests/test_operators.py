@@ -157,3 +157,11 @@ def test_mae_by_site_reports_held_out_and_all_rows(spark):
     df = spark.createDataFrame(rows, "site string, split string, y double, prediction double")
     got = {(r.site, r.split): (r.rows, r.mae) for r in models.mae_by_site(df, "y").collect()}
     assert got == {("S", "test"): (2, 3.0), ("S", "all"): (3, 2.0), ("R", "all"): (1, 0.0)}
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from burnbook.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    assert "broadcast" in str(broadcast_if_small(small, max_rows=10)._jdf.queryExecution().logical()).lower()
+    assert "broadcast" not in str(broadcast_if_small(small, max_rows=9)._jdf.queryExecution().logical()).lower()
