@@ -101,6 +101,12 @@ def spike_repaired_generation(spark: SparkSession, source_dir: str, start=None,
     return generation.spike_repaired_generation(_units(spark, source_dir, start, end), limit)
 
 
+def spike_repair_summary(spark: SparkSession, source_dir: str, start=None, end=None,
+                         limit: float = config.SPIKE_LIMIT_MW) -> DataFrame:
+    """Per meter series, readings removed as spikes, gaps filled and readings still missing."""
+    return generation.spike_repair_summary(spike_repaired_generation(spark, source_dir, start, end, limit), limit)
+
+
 # Availability ---------------------------------------------------------------------------------
 
 def unit_availability_hourly(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:

@@ -104,8 +104,28 @@ def spike_repaired_generation(units: DataFrame, limit: float = config.SPIKE_LIMI
             .select("datetime", "gas_day", "hour", "site", "loadshape", "raw_mw", "hourly_mw"))
 
 
+def spike_repair_summary(repaired: DataFrame, limit: float = config.SPIKE_LIMIT_MW) -> DataFrame:
+    """Per series, what the spike repair changed: readings above ``limit`` removed (count and
+    MW), gaps filled from the last good reading (count and MW), and readings still missing.
+
+    Only series where something was removed, filled or is still missing are listed. One
+    aggregation per series, combined map-side before the shuffle.
+    """
+    raw, fixed = F.col("raw_mw"), F.col("hourly_mw")
+    spike = raw > F.lit(limit)
+    gap = raw.isNull() | spike
+    filled = gap & fixed.isNotNull()
+    return (repaired.groupBy("site", "loadshape")
+            .agg(F.count_if(spike).alias("removed_readings"),
+                 F.coalesce(F.sum(F.when(spike, raw)), F.lit(0.0)).alias("removed_mw"),
+                 F.count_if(filled).alias("filled_readings"),
+                 F.coalesce(F.sum(F.when(filled, fixed)), F.lit(0.0)).alias("filled_mw"),
+                 F.count_if(fixed.isNull()).alias("missing_readings"))
+            .filter((F.col("removed_readings") + F.col("filled_readings") + F.col("missing_readings")) > 0))
+
+
 __all__ = [
     "HOURS", "subhourly_rollup", "daily_meter_rows", "series_site_assignment",
     "unit_generation_hourly", "site_generation_hourly", "site_generation_daily",
-    "spike_repaired_generation", "hour_label",
+    "spike_repaired_generation", "spike_repair_summary", "hour_label",
 ]

@@ -620,3 +620,15 @@ errors AS (
 )
 SELECT month, measure, count(err) AS hours, avg(abs(err)) AS mae, avg(err) AS bias
 FROM errors GROUP BY month, measure"""
+
+SPIKE_REPAIR_SUMMARY_SQL = f"""
+WITH repaired AS ({SPIKE_REPAIRED_GENERATION_SQL})
+SELECT site, loadshape,
+       count(*) FILTER (WHERE raw_mw > 400) AS removed_readings,
+       coalesce(sum(raw_mw) FILTER (WHERE raw_mw > 400), 0.0) AS removed_mw,
+       count(*) FILTER (WHERE (raw_mw IS NULL OR raw_mw > 400) AND hourly_mw IS NOT NULL) AS filled_readings,
+       coalesce(sum(hourly_mw) FILTER (WHERE (raw_mw IS NULL OR raw_mw > 400) AND hourly_mw IS NOT NULL), 0.0) AS filled_mw,
+       count(*) FILTER (WHERE hourly_mw IS NULL) AS missing_readings
+FROM repaired GROUP BY site, loadshape
+HAVING count(*) FILTER (WHERE raw_mw > 400) + count(*) FILTER (WHERE (raw_mw IS NULL OR raw_mw > 400) AND hourly_mw IS NOT NULL)
+       + count(*) FILTER (WHERE hourly_mw IS NULL) > 0"""

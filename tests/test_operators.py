@@ -28,6 +28,19 @@ def test_spike_repair_fills_within_series_only(spark):
     assert [got[("b", x)] for x in t[:2]] == [None, 7.0]
 
 
+def test_spike_summary_counts_removed_filled_and_missing(spark):
+    t = _hours(5)
+    rows = [(t[0], "a", None), (t[1], "a", 100.0), (t[2], "a", 5000.0), (t[3], "a", None), (t[4], "a", 50.0),
+            (t[0], "b", 10.0)]
+    units = spark.createDataFrame(rows, "datetime timestamp_ntz, loadshape string, hourly_mw double").select(
+        "datetime", F.to_date("datetime").alias("gas_day"), F.lit("he01").alias("hour"), F.lit("S").alias("site"),
+        "loadshape", "hourly_mw")
+    got = {r.loadshape: r for r in generation.spike_repair_summary(generation.spike_repaired_generation(units)).collect()}
+    assert set(got) == {"a"}
+    a = got["a"]
+    assert (a.removed_readings, a.removed_mw, a.filled_readings, a.filled_mw, a.missing_readings) == (1, 5000.0, 2, 200.0, 1)
+
+
 def test_lags_and_trailing_mean_count_rows(spark):
     df = spark.createDataFrame([("S", t, float(i + 1)) for i, t in enumerate(_hours(26))],
                                "site string, datetime timestamp_ntz, hourly_gas_burn_MMBtu double")

@@ -25,7 +25,7 @@ CHECKED = [
     "top_burn_hours", "site_daily_burn_vs_allocated", "hourly_burn_lags", "training_table",
     "median_imputed_availability", "history_tail", "forecast_horizon_grid", "horizon_availability_filled",
     "forecast_inputs_hourly", "future_frame", "dense_site_hour_grid", "fraction_split", "trailing_holdout_split",
-    "site_heat_rate_trend", "availability_drop_changes", "feed_forecast_error",
+    "site_heat_rate_trend", "availability_drop_changes", "feed_forecast_error", "spike_repair_summary",
 ]
 
 _connections = {}
