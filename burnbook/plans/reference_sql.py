@@ -632,3 +632,29 @@ SELECT site, loadshape,
 FROM repaired GROUP BY site, loadshape
 HAVING count(*) FILTER (WHERE raw_mw > 400) + count(*) FILTER (WHERE (raw_mw IS NULL OR raw_mw > 400) AND hourly_mw IS NOT NULL)
        + count(*) FILTER (WHERE hourly_mw IS NULL) > 0"""
+
+# Default windows: the metered span (first hour-ending stamp to the last) split 70 / 15 / 15,
+# inner bounds cut to the whole hour, the holdout closed one hour after the last stamp.
+_WINDOWS_CTE = """,
+span AS (
+  SELECT min(begtime) + INTERVAL 1 HOUR AS first_ts, max(begtime) + INTERVAL 1 DAY AS last_ts FROM loadshape_profile
+),
+bounds AS (
+  SELECT first_ts AS train_lo,
+    date_trunc('hour', make_timestamp(epoch_us(first_ts) + CAST((epoch_us(last_ts) - epoch_us(first_ts)) * 0.70 AS BIGINT))) AS a,
+    date_trunc('hour', make_timestamp(epoch_us(first_ts) + CAST((epoch_us(last_ts) - epoch_us(first_ts)) * 0.85 AS BIGINT))) AS b,
+    last_ts + INTERVAL 1 HOUR AS holdout_hi
+  FROM span
+),
+folds AS (SELECT * FROM range(0, {k}) AS f(fold)),
+labelled AS (
+  SELECT CAST(f.fold AS INTEGER) AS fold, t.site, t.datetime,
+    CASE WHEN t.datetime >= w.train_lo - to_days(CAST(f.fold * 7 AS INTEGER)) AND t.datetime < w.a - to_days(CAST(f.fold * 7 AS INTEGER)) THEN 'train'
+         WHEN t.datetime >= w.a - to_days(CAST(f.fold * 7 AS INTEGER)) AND t.datetime < w.b - to_days(CAST(f.fold * 7 AS INTEGER)) THEN 'validation'
+         WHEN t.datetime >= w.b - to_days(CAST(f.fold * 7 AS INTEGER)) AND t.datetime < w.holdout_hi - to_days(CAST(f.fold * 7 AS INTEGER)) THEN 'holdout' END AS split
+  FROM training t, bounds w, folds f
+)"""
+DATE_WINDOW_SPLIT_SQL = _history("SELECT site, datetime, split FROM labelled WHERE split IS NOT NULL",
+                                 _TRAINING_CTE + _WINDOWS_CTE.format(k=1))
+ROLLING_FOLDS_SQL = _history("SELECT fold, site, datetime, split FROM labelled WHERE split IS NOT NULL",
+                             _TRAINING_CTE + _WINDOWS_CTE.format(k=3))

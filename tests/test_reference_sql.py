@@ -26,6 +26,7 @@ CHECKED = [
     "median_imputed_availability", "history_tail", "forecast_horizon_grid", "horizon_availability_filled",
     "forecast_inputs_hourly", "future_frame", "dense_site_hour_grid", "fraction_split", "trailing_holdout_split",
     "site_heat_rate_trend", "availability_drop_changes", "feed_forecast_error", "spike_repair_summary",
+    "date_window_split", "rolling_folds",
 ]
 
 _connections = {}
