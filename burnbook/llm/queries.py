@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from burnbook.llm.decontamination import benchmark_hits
 from burnbook.llm.license_notices import license_notices
+from burnbook.llm.line_templates import drop_recurring_lines
 from burnbook.llm.near_duplicates import near_duplicates as near_duplicate_documents
 from burnbook.llm.packing import packed_sequences
+from burnbook.llm.passages import shared_passages
 from burnbook.llm.quality_votes import score_quality
+from burnbook.llm.secret_scan import PATTERNS, find_secrets
+from burnbook.llm.shards import balanced_shards, text_links
+from burnbook.llm.storage import run_path
+from burnbook.llm.warc import archived_pages, write_archive
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -46,3 +52,39 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in the packed training sequences."""
     return packed_sequences(_table(spark, sf_dir, "documents"))
+
+
+def line_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_recurring_lines(docs).select("doc_id", "n_dropped_lines", "text")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every long passage that a document shares with an earlier one, and where it stands in both."""
+    return shared_passages(_table(spark, sf_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reads back what each record holds or refers to."""
+    path = run_path(spark, "archive")
+    write_archive(_table(spark, sf_dir, "pages"), path)
+    return archived_pages(spark, path)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard, of eight with nearly equal bytes; equal texts stay together."""
+    docs = _table(spark, sf_dir, "documents")
+    placed = balanced_shards(docs, text_links(docs))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the secrets found in it: counts, and spans as kind:start:end."""
+    found = find_secrets(_table(spark, sf_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("findings", lambda s: s["kind"].isin(*PATTERNS))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in PATTERNS],
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
