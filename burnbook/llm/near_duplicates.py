@@ -36,7 +36,8 @@ MISS_PROBABILITY = 1e-5
 # Elections go on while they halve the pairs that are still apart and more than so many for each
 # bucket entry are left. All pairs that remain are then compared.
 PAIRS_PER_MEMBER = 4
-BLOCK_MEMBERS = 1000
+# A bucket of more members is crowded. Crowds are compared in blocks of so many members or shingles.
+CROWD, BLOCK_MEMBERS, BLOCK_SHINGLES = 50, 1000, 1_000_000
 
 _SIZE = BANDS * BAND_VALUES
 _random = np.random.default_rng(20_011)
@@ -139,31 +140,56 @@ def _open_pairs(buckets: DataFrame) -> int:
     return int(pairs.agg(F.coalesce(F.sum("n") / 2, F.lit(0))).first()[0])
 
 
+def _linked(values: np.ndarray, component: np.ndarray, side: np.ndarray, sets: list[np.ndarray] | None,
+            one_block: bool) -> list[tuple[int, int]]:
+    """Rows in different components that are plausible pairs or, if the sets are there, near-duplicates.
+
+    With the sets, one link joins two components for good, so that a large group gives few links.
+    """
+    needed, found, component = least_matches(SIMILARITY_PERCENT / 100), [], component.copy()
+    if sets:
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        vocabulary, places = np.unique(np.concatenate(sets), return_inverse=True)
+    for row in range(len(values)):
+        others = component != component[row]
+        others &= np.arange(len(values)) > row if one_block else side > side[row]
+        others = np.flatnonzero(others)
+        matches = np.zeros(len(others), np.int64)
+        for turn, least in enumerate(needed):
+            part = slice(turn * BATCH, (turn + 1) * BATCH)
+            matches += (values[others, part] == values[row, part]).sum(axis=1)
+            others, matches = others[matches >= least], matches[matches >= least]
+        if sets and len(others):
+            own = np.zeros(len(vocabulary), np.int32)
+            own[places[starts[row]:starts[row] + sizes[row]]] = 1
+            common = np.add.reduceat(own[places], starts)[others]
+            others = others[100 * common >= SIMILARITY_PERCENT * (sizes[row] + sizes[others] - common)]
+            for other in others:
+                if component[other] != component[row]:
+                    found.append((row, int(other)))
+                    component[component == component[other]] = component[row]
+        else:
+            found += [(row, other) for other in others.tolist()]
+    return found
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs in different components, from rows sorted by bucket and block pair.
+    """Pairs in different components, from rows sorted by group and block pair.
 
     ``bytes`` holds the lowest byte of each signature value. Chance agreement only adds matches, so
     no pair is lost by it.
     """
-    needed, waiting = least_matches(SIMILARITY_PERCENT / 100), None
+    waiting = None
 
     def pairs(group: pa.Table) -> pa.RecordBatch:
         values = np.frombuffer(b"".join(group["bytes"].to_pylist()), np.uint8).reshape(-1, _SIZE)
-        component, side = (group[c].to_numpy() for c in ("component", "side"))
-        same_block = bool(group["i"][0] == group["j"][0])
-        found = []
-        for row in range(len(values)):
-            others = component != component[row]
-            others &= np.arange(len(values)) > row if same_block else side > side[row]
-            others = np.flatnonzero(others)
-            matches = np.zeros(len(others), np.int64)
-            for turn, least in enumerate(needed):
-                part = slice(turn * BATCH, (turn + 1) * BATCH)
-                matches += (values[others, part] == values[row, part]).sum(axis=1)
-                others, matches = others[matches >= least], matches[matches >= least]
-            found += [(row, other) for other in others.tolist()]
-        left, right = (group["id"].take(pa.array([f[k] for f in found], pa.int64())).combine_chunks() for k in (0, 1))
-        return pa.RecordBatch.from_arrays([left, right], ["a", "b"])
+        sure = group["set"][0].is_valid
+        sets = [np.frombuffer(s, np.uint64) for s in group["set"].to_pylist()] if sure else None
+        found = _linked(values, group["component"].to_numpy(), group["side"].to_numpy(), sets,
+                        group["i"][0] == group["j"][0])
+        ids = [group["id"].take(pa.array([f[k] for f in found], pa.int64())).combine_chunks() for k in (0, 1)]
+        return pa.RecordBatch.from_arrays([*ids, pa.array([sure] * len(found), pa.bool_())], ["a", "b", "sure"])
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -177,25 +203,46 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(waiting)
 
 
-def _apart(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Plausible pairs that share a bucket but not a component.
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        for row in range(batch.num_rows):
+            found = shingles(batch.column(1)[row].as_py(), hashes).tobytes()
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([found], pa.binary())], ["id", "set"])
+
+
+def _remaining_links(buckets: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between all members that share a bucket but not a component.
 
-    A bucket is dealt out in blocks, and each task compares the signatures of two blocks, so that
-    neither a bucket's rows nor its pairs ever meet in one place.
+    Small buckets give plausible pairs, which are then verified one by one. Crowded ones with the same
+    first member become one group, whose members bring their shingle sets along: a group is dealt out in
+    blocks, and each task compares two blocks on signatures and sets and returns links only.
     """
     of = buckets.schema["id"].dataType.simpleString()
     counts = buckets.groupBy("bucket").agg(
-        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"),
-        F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    short = F.concat(*[F.substring("signature", 1 + 4 * i, 1) for i in range(_SIZE)])
-    return (buckets.join(counts.select("bucket", "blocks"), "bucket")
-            .join(sketches.select("id", short.alias("bytes")), "id")
-            .withColumn("own", F.expr("pmod(hash(id), blocks)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    F.expr("int(own > other)").alias("side"), "id", "component", "bytes")
-            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-            .mapInArrow(_compared, f"a {of}, b {of}").distinct())
+        F.count("*").alias("n"), F.min("id").alias("first"), F.min("component").alias("x"),
+        F.max("component").alias("y")).where("x <> y").select("bucket", "n", "first")
+    open_ones = stored(buckets.join(counts, "bucket"), "open")
+    short = F.concat(*[F.substring("signature", 1 + 4 * i, 1) for i in range(_SIZE)]).alias("bytes")
+    signed = sketches.select("id", "n_shingles", short)
+    small = open_ones.where(F.col("n") <= CROWD).join(signed, "id").select(
+        "bucket", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(0).alias("side"), "id", "component", "bytes",
+        F.lit(None).cast("binary").alias("set"))
+
+    crowds = stored(open_ones.where(F.col("n") > CROWD).select(
+        F.xxhash64("first").alias("bucket"), "id", "component").distinct().join(signed, "id"), "crowds")
+    blocks = crowds.groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    sets = docs.join(broadcast_if_small(crowds.select("id").distinct()), "id", "left_semi").mapInArrow(
+        _sets, f"id {of}, set binary")
+    crowded = (crowds.join(blocks, "bucket").join(sets, "id")
+               .withColumn("own", F.expr("pmod(hash(id), blocks)"))
+               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                       F.expr("int(own > other)").alias("side"), "id", "component", "bytes", "set"))
+    found = stored(small.union(crowded).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+                   .mapInArrow(_compared, f"a {of}, b {of}, sure boolean").distinct(), "compared")
+    return found.where("sure").select("a", "b").union(_confirmed(found.where("not sure").select("a", "b"), docs))
 
 
 def _elected_pairs(buckets: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
@@ -239,8 +286,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if not open_pairs:
             break
         last = open_pairs <= PAIRS_PER_MEMBER * buckets.count() or 2 * open_pairs > before
-        pairs = _apart(buckets, firsts) if last else _elected_pairs(buckets, firsts, turn)
-        found = stored(_confirmed(pairs, docs), "links")
+        found = stored(_remaining_links(buckets, firsts, docs) if last
+                       else _confirmed(_elected_pairs(buckets, firsts, turn), docs), "links")
         links = found if links is None else links.union(found)
         component = firsts.select("id").join(stored(connected_components(links), "components"), "id", "left")
         component = component.select("id", F.coalesce("component", "id").alias("component"))
