@@ -34,7 +34,7 @@ def add_hours(ts: ColumnLike, hours: ColumnLike | int) -> Column:
 
 def hour_ending_ts(day: ColumnLike, n: ColumnLike | int) -> Column:
     """Date plus n hours: hour-ending column ``heN`` of a day; 24 rolls into the next date."""
-    return add_hours(F.to_timestamp_ntz(_col(day)) if isinstance(day, str) else _col(day), n)
+    return add_hours(_col(day).cast("timestamp_ntz"), n)
 
 
 def gas_day(ts: ColumnLike, offset_hours: int = config.GAS_DAY_OFFSET_HOURS) -> Column:
@@ -112,10 +112,16 @@ def to_hour_beginning(ts: ColumnLike) -> Column:
     return add_hours(ts, -1)
 
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c: ColumnLike) -> Column:
-    """Lenient number: trimmed text read as a double; junk, NaN and NULL give NULL."""
-    d = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Lenient number: trimmed text read as a double; NULL and all else give NULL.
+
+    The text is checked first because the cast also takes type suffixes (``12d``) and ``inf``.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def row_sum(cols: Sequence[ColumnLike], min_count: int = 0) -> Column:

@@ -18,7 +18,7 @@ from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
 from burnbook.operators import quality, splits, windows
 from burnbook.plans import availability, burn, features, forecast, generation, history, market, models, trends
-from burnbook.session import configure, materialize, run_folder, shared_folder
+from burnbook.session import configure, materialize, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
 
@@ -182,7 +182,11 @@ def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly mean absolute and signed error of each forecast measure against its actual."""
+    """Monthly mean absolute and signed error of each forecast measure against its actual.
+
+    For load and net load the feed's actuals are themselves forecasts, made at bid close, so these two
+    measure the distance to the market's last forecast.
+    """
     src = _src(spark, source_dir)
     return trends.feed_forecast_error(history.latest_forecast(src.market_payloads),
                                       history.latest_actual(src.market_payloads))
@@ -227,7 +231,7 @@ def site_history_hourly(spark: SparkSession, source_dir: str, start=None, end=No
     src = _src(spark, source_dir)
     target = path or history_table_path(spark, source_dir)
     rows = history.site_history_hourly(src, start, end)
-    history.write_history(spark, rows, target, run_folder(spark, "history_staging"), start, end)
+    history.write_history(spark, rows, target, start, end)
     out = history.read_history(spark, target)
     if start is not None or end is not None:
         out = between_dates(history.shift_to_meter_day(out), "_meter_day", start, end).drop("_meter_day")

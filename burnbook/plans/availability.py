@@ -154,8 +154,11 @@ def catalog_cells(cells: DataFrame) -> DataFrame:
 
 
 def availability_header_catalog(cells: DataFrame) -> DataFrame:
-    """Every header of every availability sheet, normalized and classified by role."""
-    return (sheet_headers(catalog_cells(cells))
+    """Every header of every availability file, normalized and classified by role.
+
+    One row per file and column: the sheets of a workbook count as one.
+    """
+    return (sheet_headers(catalog_cells(cells).withColumn("sheet", F.lit(None).cast("string")))
             .select("source_file", "col_no", "raw_header", "header", "role"))
 
 

@@ -14,13 +14,14 @@ and broadcast: their size is bounded by the hours of the range and does not grow
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burnbook.functions.expressions import with_calendar
 from burnbook.plans import availability, burn, generation, market
-from burnbook.sources.warehouse import Sources, as_date
+from burnbook.sources.warehouse import Sources, as_date, between_stamps
 
 HISTORY_COLUMNS = (
     "datetime", "site", "year", "month", "day", "hour", "hour_end", "day_of_week", "gas_day",
@@ -55,10 +56,25 @@ def burn_range_start(start):
     return None if s is None else s - dt.timedelta(days=1)
 
 
+def stamp_range(start, end) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """First and last hour-ending stamp of the meter days in [start, end]; an open end gives None."""
+    s, e = as_date(start), as_date(end)
+    return (None if s is None else dt.datetime.combine(s, dt.time(1)),
+            None if e is None else dt.datetime.combine(e + dt.timedelta(days=1), dt.time()))
+
+
 def allocated_site_hours(src: Sources, start=None, end=None, on_zero: str = "null") -> DataFrame:
-    """Site-hour generation with daily generation, daily burn and allocated hourly burn."""
-    units = generation.unit_generation_hourly(src.loadshape_profile, src.series_rules, start, end)
-    hours = with_daily_generation(generation.site_generation_hourly(units))
+    """Site-hour generation with daily generation, daily burn and allocated hourly burn.
+
+    A gas day reaches into the next meter day, so generation is read a day wider on both sides and
+    cut to the range after the daily sums: the burn of the first and last gas day is spread over all
+    their hours, and a range gives the same rows as a run over everything.
+    """
+    s, e, day = as_date(start), as_date(end), dt.timedelta(days=1)
+    units = generation.unit_generation_hourly(src.loadshape_profile, src.series_rules,
+                                              None if s is None else s - day, None if e is None else e + day)
+    hours = between_stamps(with_daily_generation(generation.site_generation_hourly(units)), "datetime",
+                           *stamp_range(start, end))
     lines = burn.burn_quantity_lines(src.gas_trades, src.trade_positions, src.position_quantities,
                                      src.area_sites, burn_range_start(start), end)
     daily = burn.daily_site_burn(lines)
@@ -83,7 +99,7 @@ def site_history_hourly(src: Sources, start=None, end=None, match_flags: bool =
     supplied a row, for coverage audits.
     """
     hours = allocated_site_hours(src, start, end)
-    avail = availability.site_availability_hourly(src.availability_cells, src.series_rules)
+    avail = availability.site_availability_hourly(src.availability_cells, src.series_rules, *stamp_range(start, end))
     # Bounded by the hours of the feed, independent of the number of sites: safe to broadcast.
     fc = F.broadcast(latest_forecast(src.market_payloads))
     ac = F.broadcast(latest_actual(src.market_payloads))
@@ -99,45 +115,56 @@ def site_history_hourly(src: Sources, start=None, end=None, match_flags: bool =
     return with_calendar(joined, "datetime").select(*HISTORY_COLUMNS, *extra)
 
 
-def _months(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
-    out, y, m = [], start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        out.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def write_history(spark: SparkSession, rows: DataFrame, path: str, staging: str,
-                  start=None, end=None) -> None:
+def write_history(spark: SparkSession, rows: DataFrame, path: str, start=None, end=None) -> None:
     """Writes history partitioned by year and month; a re-run replaces exactly its range.
 
-    Without a range the whole table is replaced. With one, the rows of the range's months that
-    lie outside the range are kept: they are read back, combined with the new rows in a
-    staging folder (which cuts the read of ``path`` from its overwrite), and only those months'
-    partitions are overwritten. Every step is deterministic, so a stopped run restarted gives
-    the same table.
+    Without a range the whole table is replaced. With one, open at an end that is missing, the new
+    months are first completed with the rows outside the range and staged as a whole beside the
+    table; then they replace the table's months. A run that stops in between leaves the finished
+    staging folder, and the next run moves it in before anything else.
     """
-    s, e = as_date(start), as_date(end)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if s is None or e is None or not _exists(spark, path):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if s is None or e is None else "dynamic")
-         .partitionBy("year", "month").parquet(path))
+    lo, hi = stamp_range(start, end)
+    changes = f"{path.rstrip('/')}.changes"
+    for folder in _unapplied(spark, changes):
+        _apply(spark, folder, path)
+    if (lo is None and hi is None) or not _exists(spark, path):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(path)
         return
-    lo = dt.datetime.combine(s, dt.time(1))
-    hi = dt.datetime.combine(e + dt.timedelta(days=1), dt.time())
-    months = _months(lo.date(), hi.date())
-    touched = F.lit(False)
-    for y, m in months:
-        touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-    kept = (spark.read.parquet(path).filter(touched)
-            .filter(~F.col("datetime").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
-            .select(*HISTORY_COLUMNS))
-    rows.select(*HISTORY_COLUMNS).unionByName(kept).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").options(**writer_opts)
-     .partitionBy("year", "month").parquet(path))
+    month = F.col("year") * 12 + F.col("month")
+    touched = month.between(lo.year * 12 + lo.month if lo else 0, hi.year * 12 + hi.month if hi else 12 * 10_000)
+    old = spark.read.parquet(path).filter(touched)
+    outside = F.lit(False)
+    if lo:
+        outside |= F.col("datetime") < F.lit(lo).cast("timestamp_ntz")
+    if hi:
+        outside |= F.col("datetime") > F.lit(hi).cast("timestamp_ntz")
+    staging = f"{changes}/{uuid.uuid4().hex}"
+    rows.select(*HISTORY_COLUMNS).unionByName(old.filter(outside).select(*HISTORY_COLUMNS)).write.parquet(staging)
+    _apply(spark, staging, path)
     _remove(spark, staging)
 
 
+APPLIED = "_APPLIED"
+
+
+def _apply(spark: SparkSession, staging: str, path: str) -> None:
+    """Replaces the table's months that a finished staging folder holds, then marks the folder."""
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))
+    p, fs = _fs(spark, f"{staging}/{APPLIED}")
+    fs.create(p).close()
+
+
+def _unapplied(spark: SparkSession, changes: str) -> list[str]:
+    """Staging folders that were finished but not moved in, oldest first."""
+    p, fs = _fs(spark, changes)
+    if not fs.exists(p):
+        return []
+    folders = sorted(fs.listStatus(p), key=lambda f: f.getModificationTime())
+    names = [f.getPath().toString() for f in folders]
+    return [n for n in names if _exists(spark, f"{n}/_SUCCESS") and not _exists(spark, f"{n}/{APPLIED}")]
+
+
 def shift_to_meter_day(df: DataFrame) -> DataFrame:
     """Adds ``_meter_day``: the meter-row date of an hour-ending stamp (midnight is he24 of the
     previous date), the date that history ranges are expressed in."""

@@ -186,9 +186,21 @@ FUTURE_SITE_AVAILABILITY_SQL = f"WITH {FUTURE_AVAILABILITY_CTE} SELECT * FROM fu
 
 CATALOG_SCOPE = (f"{NOT_LOCK} AND ((starts_with(source_file, 'availability/') AND (sheet IS NULL OR "
                  "contains(lower(sheet), 'avail'))) OR starts_with(source_file, 'forecast/'))")
-AVAILABILITY_HEADER_CATALOG_SQL = (
-    f"WITH {_decoded_cells_cte('catalog', CATALOG_SCOPE)} "
-    "SELECT source_file, col_no, raw_header, header, role FROM catalog_heads")
+AVAILABILITY_HEADER_CATALOG_SQL = f"""
+WITH heads AS (
+  SELECT source_file, col_no, min(value) AS raw_header,
+         lower(regexp_replace(trim(min(value)), '\\s+', ' ', 'g')) AS header
+  FROM availability_cells WHERE row_no = 0 AND ({CATALOG_SCOPE}) GROUP BY source_file, col_no
+),
+times AS (
+  SELECT source_file, min(col_no) AS col_no FROM heads
+  WHERE regexp_replace(header, '\\s', '', 'g') = 'datetime' GROUP BY source_file
+)
+SELECT h.source_file, h.col_no, h.raw_header, h.header,
+       CASE WHEN t.col_no IS NOT NULL THEN 'time'
+            WHEN contains(h.header, 'high effective limit') THEN 'unit' ELSE 'other' END AS role
+FROM heads h LEFT JOIN times t ON t.source_file = h.source_file AND t.col_no = h.col_no
+"""
 UNIT_SITE_ASSIGNMENT_SQL = f"""
 WITH {_decoded_cells_cte('catalog', CATALOG_SCOPE)},
 units AS (SELECT unit, count(DISTINCT source_file) AS files FROM catalog_heads WHERE role = 'unit' GROUP BY unit),

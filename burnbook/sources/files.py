@@ -79,16 +79,20 @@ def csv_cells(data: bytes) -> Iterator[tuple[None, int, int, str | None]]:
 def _decode(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
                 rel = path.split(root, 1)[1].lstrip("/") if root in path else path
                 cells = csv_cells(content) if path.lower().endswith(".csv") else workbook_cells(content)
                 grid = list(cells)
                 headers = {(s, c): v for s, r, c, v in grid if r == 0}
+                # Workbooks leave blank cells out; below a header they are cells without a value.
+                rows, there = {(s, r) for s, r, _, _ in grid}, {(s, r, c) for s, r, c, _ in grid}
+                grid += [(s, r, c, None) for s, r in sorted(rows, key=str) for t, c in headers
+                         if t == s and (s, r, c) not in there]
+                out = []
                 for s, r, c, v in grid:
                     out.append((rel, s, r, c, None if r == 0 else headers.get((s, c)), v,
                                 pd.Timestamp(modified).tz_localize(None) if pd.Timestamp(modified).tzinfo else pd.Timestamp(modified)))
-            yield pd.DataFrame(out, columns=["source_file", "sheet", "row_no", "col_no", "name", "value", "modified_at"])
+                yield pd.DataFrame(out, columns=["source_file", "sheet", "row_no", "col_no", "name", "value", "modified_at"])
     return run
 
 

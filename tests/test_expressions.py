@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from burnbook.functions import expressions as X
+from burnbook.plans.forecast import constrain
 
 D = dt.datetime
 
@@ -34,7 +35,7 @@ def test_gas_day_start_and_serial_dates(spark):
 
 
 def test_lenient_numbers_and_stamps(spark):
-    rows = [(" 12.5 ",), ("n/a",), ("OUT",), ("",), (None,), ("NaN",), ("10/1/2024 0:00",)]
+    rows = [(" 12.5 ",), ("12d",), ("inf",), ("",), (None,), ("NaN",), ("10/1/2024 0:00",)]
     got = _one(spark, rows, "v string", X.to_number("v"), X.parse_timestamp("v", ["M/d/yyyy H:mm"]))
     assert [g[0] for g in got] == [12.5, None, None, None, None, None, None]
     assert got[-1][1] == D(2024, 10, 1, 0, 0)
@@ -74,3 +75,18 @@ def test_literal_lookups(spark):
                     X.classify_series("series", [("asgv", "ASGV"), ("ASGV1", "OTHER")]),
                     X.site_from_unit("unit", ["AS", "ASGV"])).collect()
     assert [tuple(r) for r in got] == [("ASGV", "ASGV", "ASGV"), ("OTHER", "N/A", None)]
+
+
+def test_hour_ending_column_is_without_zone(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 2),)], "day date")
+    for day in ("day", F.col("day")):
+        got = days.select(X.hour_ending_ts(day, 24).alias("t"))
+        assert got.dtypes == [("t", "timestamp_ntz")] and got.first()["t"] == D(2024, 1, 3)
+
+
+def test_availability_rule_agrees_in_both_forms(spark):
+    rows = [(100.0, 50.0, 200.0, 8.0), (100.0, 0.5, 200.0, 8.0), (-5.0, 50.0, 200.0, 8.0), (100.0, 50.0, 0.0, 8.0),
+            (100.0, 50.0, 200.0, 0.0), (100.0, 500.0, 200.0, 8.0)]
+    got = _one(spark, rows, "p double, a double, c double, r double",
+               X.constrain_prediction("p", "a", F.col("c"), F.col("r")))
+    assert [g[0] for g in got] == [constrain(*r) for r in rows] == [25.0, 0.0, 0.0, 100.0, 25.0, 100.0]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from burnbook import jobs
-from burnbook.plans import availability, market
+from burnbook.plans import availability, history, market
 from frames import data_dir
 
 D = dt.datetime
@@ -105,23 +106,44 @@ def test_history_snapshot_round_trip_is_exact(spark):
             assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-12 * abs(x))
 
 
-def test_history_rerun_of_a_range_replaces_exactly_that_range(spark, tmp_path):
-    folder = data_dir("sf0.001")
-    path = str(tmp_path / "history")
-    full = jobs.site_history_hourly(spark, folder, path=path)
-    before = {(r.site, r.datetime): r for r in full.collect()}
-    first_day = min(k[1] for k in before).date()
-    start = first_day + dt.timedelta(days=3)
-    end = start + dt.timedelta(days=2)
-    ranged = {(r.site, r.datetime): r for r in jobs.site_history_hourly(spark, folder, start, end, path=path).collect()}
-    after = {(r.site, r.datetime): r for r in spark.read.parquet(path).collect()}
-    lo, hi = D.combine(start, dt.time(1)), D.combine(end + dt.timedelta(days=1), dt.time())
+def _same(a, b) -> bool:
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9 * max(abs(a), 1))
+
+
+def _assert_same_rows(after, before):
     assert set(after) == set(before)
-    for key, row in after.items():
-        if lo <= key[1] <= hi:
-            assert key in ranged and row.hourly_site_gen_mw == ranged[key].hourly_site_gen_mw
-        else:
-            assert row.daily_site_gen_mw == before[key].daily_site_gen_mw
+    for key, row in before.items():
+        assert all(_same(x, y) for x, y in zip(row, after[key], strict=True)), key
+
+
+def test_rerun_of_any_range_on_unchanged_inputs_changes_nothing(spark, tmp_path):
+    folder, path = data_dir("sf0.001"), str(tmp_path / "history")
+    rows = lambda: {(r.site, r.datetime): r for r in history.read_history(spark, path).collect()}
+    jobs.site_history_hourly(spark, folder, path=path)
+    before = rows()
+    start = min(k[1] for k in before).date() + dt.timedelta(days=3)
+    for first, last in ((start, start + dt.timedelta(days=2)), (start, None), (None, start)):
+        jobs.site_history_hourly(spark, folder, first, last, path=path)
+        _assert_same_rows(rows(), before)
+
+
+def test_stopped_rerun_is_finished_by_the_next_one(spark, tmp_path, monkeypatch):
+    folder, path = data_dir("sf0.001"), str(tmp_path / "history")
+    rows = lambda: {(r.site, r.datetime): r for r in history.read_history(spark, path).collect()}
+    jobs.site_history_hourly(spark, folder, path=path)
+    before = rows()
+    start = min(k[1] for k in before).date() + dt.timedelta(days=3)
+
+    def stopped(*_):
+        first_month = next(p for p in sorted((tmp_path / "history").glob("year=*/month=*")))
+        first_month.rename(tmp_path / "lost")  # as if the run had stopped after Spark deleted a month
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(history, "_apply", stopped)
+        jobs.site_history_hourly(spark, folder, start, start, path=path)
+    jobs.site_history_hourly(spark, folder, start, start, path=path)
+    _assert_same_rows(rows(), before)
 
 
 def test_history_does_not_depend_on_partitioning(spark):
@@ -137,3 +159,12 @@ def test_history_does_not_depend_on_partitioning(spark):
         for x, y in zip(a, b):
             assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
     assert len({key(r) for r in one}) == len(one)
+
+
+def test_header_catalog_has_one_row_per_file_and_column(spark):
+    # Made-up drop file whose two sheets share their columns.
+    path = "forecast/ABC/avail_20240101_0000.xlsx"
+    grid = [["DateTime", "ABC1 - High Effective Limit"], ["2024-01-01 00:00:00", "5"]]
+    cells = spark.createDataFrame(_cells({(path, "Availability"): grid, (path, "Copy"): grid}), CELLS)
+    rows = availability.availability_header_catalog(cells).collect()
+    assert sorted((r.col_no, r.role) for r in rows) == [(0, "time"), (1, "unit")]
