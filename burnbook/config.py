@@ -82,4 +82,8 @@ DIRECT_FEATURES = (
     "year", "month", "day_of_week", "hour", "wind_forecast", "temperature_forecast",
     "wind_speed_forecast",
 )
+# Weather drivers of the model that trains on actual weather.
+ACTUAL_DRIVER_FEATURES = (
+    "year", "month", "day_of_week", "day", "hour", "wind_speed_actual", "temperature_actual",
+)
 LABEL = "hourly_gas_burn_MMBtu"

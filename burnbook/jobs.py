@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnbook import config
-from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label
+from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label, with_calendar
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import availability, burn, features, forecast, generation, history, market, models, trends
+from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, market, models, trends
 from burnbook.session import configure, materialize, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
@@ -56,6 +56,29 @@ def area_site_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     return burn.area_site_assignment(src.trade_positions, src.area_sites)
 
 
+def burn_booking_reconciliation(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Booked quantity per gas day, counted as burn or left out and why.
+
+    The left-out quantity rows are written to ``path`` for review, by default below the shared folder.
+    """
+    src = _src(spark, source_dir)
+    rows = accounting.quantity_outcomes(src.gas_trades, src.trade_positions, src.position_quantities, src.area_sites)
+    target = path or f"{shared_folder(spark).rstrip('/')}/burnbook/left_out_quantities/{_digest(source_dir)}"
+    rows.where("outcome <> 'burn'").write.mode("overwrite").parquet(target)
+    return accounting.booking_reconciliation(rows)
+
+
+def monthly_burn_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end gas close per site: booked burn, an estimate for unbooked days, and generation."""
+    return accounting.monthly_burn_close(daily_site_burn(spark, source_dir), spike_repaired_generation(spark, source_dir))
+
+
+def repaired_burn_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly burn spread over spike-repaired generation, and what the spikes would have moved."""
+    return accounting.repaired_burn_allocation(
+        daily_site_burn(spark, source_dir), spike_repaired_generation(spark, source_dir))
+
+
 def latest_burn_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Burn rows of the latest gas day booked."""
     return burn.latest_snapshot(daily_site_burn(spark, source_dir), "gas_day")
@@ -148,6 +171,14 @@ def future_site_availability(spark: SparkSession, source_dir: str, start=None, e
     return availability.future_site_availability(src.availability_cells, src.series_rules, start, end)
 
 
+def unit_outage_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past and coming outages per generating unit, from declared availability."""
+    src = _src(spark, source_dir)
+    return availability.unit_outage_periods(
+        availability.unit_availability_hourly(src.availability_cells, src.series_rules),
+        availability.future_unit_availability(src.availability_cells, src.series_rules))
+
+
 # Feeds ----------------------------------------------------------------------------------------
 
 def market_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -569,8 +600,10 @@ def model_error_by_site(spark: SparkSession, source_dir: str, train: float = 0.8
     """Mean absolute error of each site's model on its test rows and on all rows."""
     spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
     rows = splits.split_by_fraction(training_frame(spark, source_dir), ["site"], train)
+    # Imputed availability holds a median over all rows; the fit fills it anew from the train rows.
+    rows = rows.withColumn("availability_mw", F.when(~F.col("availability_imputed"), F.col("availability_mw")))
     fitted = models.fit_site_models(spark, rows.filter(F.col("split") == "train"), spec,
-                                    _model_folder(spark, source_dir, spec, f"fraction_split:{train}"))
+                                    _model_folder(spark, source_dir, spec, f"fraction_split_own_medians:{train}"))
     scored = models.score(rows, fitted, ["datetime", "split", config.LABEL])
     return models.mae_by_site(scored, config.LABEL)
 
@@ -608,6 +641,28 @@ def direct_forecast(spark: SparkSession, source_dir: str, cut=None, trees=None,
     return forecast.read_by_site(spark, target, schema)
 
 
+def actual_driver_forecast(spark: SparkSession, source_dir: str, days: int = 7, trees=None) -> DataFrame:
+    """Burn forecast per site from models trained on actual weather.
+
+    History up to ``days`` before its end trains the models; later history and the future input hours
+    are scored with forecast weather in place of the actual.
+    """
+    cut = metered_span(spark, source_dir)[1] - dt.timedelta(days=days)
+    spec = models.BoostSpec(config.ACTUAL_DRIVER_FEATURES, trees=_parse_trees(trees))
+    hist = history_frame(spark, source_dir).withColumn(config.LABEL, F.coalesce(config.LABEL, F.lit(0.0)))
+    bound = F.lit(cut).cast("timestamp_ntz")
+    fitted = models.fit_site_models(spark, hist.where(F.col("datetime") <= bound), spec,
+                                    _model_folder(spark, source_dir, spec, f"actual_drivers:{cut.isoformat()}"))
+    past = hist.where(F.col("datetime") > bound).withColumn("actual_gas_burn", F.col(config.LABEL))
+    ahead = (forecast_inputs_hourly(spark, source_dir).join(hist.select("site", "datetime"), ["site", "datetime"], "left_anti")
+             .withColumn("actual_gas_burn", F.lit(None).cast("double")))
+    cols = ["site", "datetime", "actual_gas_burn", "wind_speed_forecast", "temperature_forecast"]
+    rows = past.select(*cols).unionByName(ahead.select(*cols)).withColumnsRenamed(
+        {"wind_speed_forecast": "wind_speed_actual", "temperature_forecast": "temperature_actual"})
+    scored = models.score(with_calendar(rows, "datetime"), fitted, ["datetime", "gas_day", "actual_gas_burn"])
+    return scored.select("site", "datetime", "gas_day", F.col("prediction").alias("predicted_gas_burn"), "actual_gas_burn")
+
+
 def direct_forecast_daily(spark: SparkSession, source_dir: str, cut=None, trees=None) -> DataFrame:
     """Direct forecast and actual burn totalled per site and gas day."""
     return (direct_forecast_frame(spark, source_dir, cut, trees).groupBy("site", "gas_day")

@@ -207,8 +207,34 @@ def newest_availability_drops(cells: DataFrame) -> DataFrame:
             .select("folder", "_newest.source_file", "_newest.modified_at", "versions"))
 
 
-def future_site_availability(cells: DataFrame, rules: DataFrame, start=None, end=None) -> DataFrame:
-    """Week-ahead availability per site and hour, read only from each folder's newest drop."""
+def future_unit_availability(cells: DataFrame, rules: DataFrame, start=None, end=None) -> DataFrame:
+    """Week-ahead availability per unit and hour, read only from each folder's newest drop."""
     current = newest_availability_drops(cells).select("source_file")
     drop_cells = cells.join(current, "source_file", "left_semi")
-    return site_totals(unit_availability(decode_unit_cells(drop_cells, rules), start, end))
+    return unit_availability(decode_unit_cells(drop_cells, rules), start, end)
+
+
+def future_site_availability(cells: DataFrame, rules: DataFrame, start=None, end=None) -> DataFrame:
+    """Week-ahead availability per site and hour, from each folder's newest drop."""
+    return site_totals(future_unit_availability(cells, rules, start, end))
+
+
+def unit_outage_periods(sheets: DataFrame, drops: DataFrame, most_mw: float = 1.0) -> DataFrame:
+    """Runs of hours in which a unit declares ``most_mw`` or less: start, end, hours out and unit size.
+
+    A drop's value counts where the sheets give none for that hour, and the lowest of several values
+    stands. Hours without a value don't end an outage. The window holds one row per hour of a unit.
+    """
+    known = sheets.withColumn("_sheet", F.lit(True)).unionByName(drops.withColumn("_sheet", F.lit(False)))
+    hours = (known.where("availability_mw is not null").groupBy("unit", "datetime")
+             .agg(F.max("site").alias("site"), F.coalesce(
+                 F.min(F.when(F.col("_sheet"), F.col("availability_mw"))), F.min("availability_mw")).alias("mw")))
+    unit = Window.partitionBy("unit")
+    out = F.col("mw") <= most_mw
+    runs = hours.withColumns({"unit_mw": F.max("mw").over(unit),
+                              "_run": F.count_if(~out).over(unit.orderBy("datetime"))})
+    return (runs.where(out).groupBy("unit", "_run")
+            .agg(F.max("site").alias("site"), F.min("datetime").alias("start_time"),
+                 F.timestamp_add("HOUR", F.lit(1), F.max("datetime")).alias("end_time"),
+                 F.count("*").alias("out_hours"), F.max("unit_mw").alias("unit_mw"))
+            .select("unit", "site", "start_time", "end_time", "out_hours", "unit_mw"))
