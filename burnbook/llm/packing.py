@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,27 +25,53 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 GROUP_PIECES = 20_000
 # Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+# Byte-level vocabularies write each byte as one letter: a printable Latin-1 character stands for itself,
+# and the other bytes take the characters from 256 on, in order.
+_UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNPRINTABLE)}
+LATIN_END = "\u0180"
 
 
 class TokenIds:
-    """Token ids of texts for a tokenizer that drops white space: words are encoded once and reused."""
+    """Token ids of texts for a tokenizer that drops white space and case: words are encoded once and reused."""
 
     def __init__(self, path: str):
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encodes new words. A full stop or comma after a letter is always a token of its own.
+
+        A word of Latin letters alone needs neither normalisation nor splitting and goes to the model
+        directly, which takes less than half the time.
+        """
+        ended = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+        others, model = [], self.tokenizer.model
+        for word in ({w[:-1] for w in ended} | {b".", b","} | (words - ended)).difference(self.known):
+            plain = word.decode("utf-8", "replace").lower()
+            if plain.isalpha() and max(plain) < LATIN_END:
+                byte_letters = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[word] = array("I", [token.id for token in model.tokenize(byte_letters)]).tobytes()
+            else:
+                others.append(word)
+        plain = [word.decode("utf-8", "replace") for word in others]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, then the end token."""
-        split = [text.encode("utf-8", "surrogatepass").split() for text in texts]
-        new = list({word for words in split for word in words}.difference(self.known))
+        raw = [text.encode("utf-8", "surrogatepass") for text in texts]
+        # Special tokens are written in lower case and begin with "<|": such texts keep their case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in raw]
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list({word for words in split for word in words})
-        plain = [word.decode("utf-8", "replace") for word in new]
-        for word, found in zip(new, self.tokenizer.encode_batch(plain, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        end = np.array([END_TOKEN], "<u4").tobytes()
+            self.known, new = {}, words
+        self._learn(new)
+        end = array("I", [END_TOKEN]).tobytes()
         for words in split:
-            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4")
+            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), np.uint32)
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
