@@ -249,7 +249,7 @@ def _elected_pairs(buckets: DataFrame, sketches: DataFrame, turn: int) -> DataFr
     """Plausible pairs of a member and the one its bucket elects this turn, in different components."""
     of, signed = buckets.schema["id"].dataType.simpleString(), sketches.select("id", "signature")
     order = F.struct(F.xxhash64(F.lit(turn), "id") if turn else F.lit(0).alias("r"), "id", "component")
-    elected = buckets.groupBy("bucket").agg(F.min(order).alias("e"))
+    elected = stored(buckets.groupBy("bucket").agg(F.min(order).alias("e")), "elected")
     pairs = (buckets.join(elected, "bucket").where("component <> e.component")
              .select(F.greatest("id", "e.id").alias("b"), F.least("id", "e.id").alias("a")).distinct())
     return (pairs.join(signed.toDF("a", "sig_a"), "a").join(signed.toDF("b", "sig_b"), "b")
@@ -277,6 +277,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = firsts.select("id", F.explode(F.array(
         *[F.xxhash64(F.lit(i), p) for i, p in enumerate(part)])).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = stored(shared, "shared")
     members = stored(members.join(shared, "bucket", "left_semi"), "members")
 
     component = firsts.select("id", F.col("id").alias("component"))

@@ -21,7 +21,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back.
 
     Later steps start from the files, so a lost executor costs a reread and not a recomputation,
-    and a table that several branches use is computed once.
+    and a table that several branches use is computed once. An aggregate that is joined back on its
+    key is stored too: Spark can split a join's hot keys only if no aggregation runs in its tasks.
     """
     path = run_path(df.sparkSession, name)
     df.write.parquet(path)
