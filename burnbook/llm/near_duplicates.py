@@ -5,7 +5,8 @@
 2. Representatives that agree in a whole band of their signature share a bucket. Within a bucket
    every member is compared with one elected member rather than with all others. The bucket is
    done when all members lie in one component; while it isn't, further members are elected, and
-   what is then still apart is compared pair by pair.
+   what is then still apart is compared with all others. Crowded buckets do this in blocks within
+   tasks, so that their pairs never become rows.
 3. A pair's signatures are compared batch by batch. After each batch the posterior probability
    that the similarity reaches the threshold is bounded from the matches so far; a pair below the
    chosen miss probability goes. Survivors are verified on their full shingle sets.
@@ -34,8 +35,9 @@ BANDS, BAND_VALUES = 32, 4
 BATCH = 32
 MISS_PROBABILITY = 1e-5
 # Elections go on while they halve the pairs that are still apart and more than so many for each
-# bucket entry are left. All pairs that remain are then compared.
-PAIRS_PER_MEMBER = 4
+# bucket entry are left. All pairs that remain are then compared: so many signatures cost less than
+# another election.
+PAIRS_PER_MEMBER = 100
 # A bucket of more members is crowded. Crowds are compared in blocks of so many members or shingles.
 CROWD, BLOCK_MEMBERS, BLOCK_SHINGLES = 50, 1000, 1_000_000
 
@@ -300,5 +302,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = classes.join(component, "id").select("set_key", "component")
     return sketches.join(classes, "set_key", "left").select(
         F.col("id").alias(id_column), "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))

@@ -26,7 +26,7 @@ def expected(texts):
 
 
 def test_groups_match_all_pairs(spark):
-    texts = odd_texts()
+    texts = odd_texts() | {7: "a row without an id"}
     base = prose(1, 120)
     for n in range(90):  # a crowd of copies with edits, some of them too far from one another
         words = list(base)
