@@ -51,13 +51,13 @@ def recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     fixed = places.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS).select("place")
     templates = places.join(fixed, "place").groupBy("text_key").agg(
         F.count("*").alias("fixed"), F.sort_array(F.collect_list("place")).alias("fixed_places"))
-    templates = (texts.select("text_key", F.size("places").alias("words")).join(templates, "text_key")
-                 .where(F.col("fixed") >= LEAST_FIXED * F.col("words"))
-                 .select("text_key", F.xxhash64("fixed_places").alias("template")))
+    templates = stored(texts.select("text_key", F.size("places").alias("words")).join(templates, "text_key")
+                       .where(F.col("fixed") >= LEAST_FIXED * F.col("words"))
+                       .select("text_key", F.xxhash64("fixed_places").alias("template")), "templates")
     found = stored(lines.select("id", "line", "text_key").join(templates, "text_key").drop("text_key"), "found")
     recurring = found.distinct().groupBy("template", "id").agg(F.lit(1).alias("one")).groupBy("template").agg(
         F.count("*").alias("n_docs"), F.min("id").alias("first_doc")).where(F.col("n_docs") >= LEAST_DOCUMENTS)
-    return found.join(recurring, "template")
+    return found.join(stored(recurring, "recurring"), "template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -65,13 +65,13 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
 
     A template recurs if ten documents or more hold it; the document with the smallest id keeps its
     lines. Lines of fewer than three words say too little to be judged. All other lines stay as they
-    are and in order. Null and empty texts stay so. Rows without an
-    id are passed through, and repeated rows lose the same lines. Other columns are carried along; an
-    existing ``n_dropped_lines`` is replaced.
+    are and in order. Null and empty texts stay so. Rows without an id are passed through, and repeated
+    rows lose the same lines. Other columns are carried along; an existing ``n_dropped_lines`` is replaced.
     """
     found = recurring_lines(docs, id_column, text_column).where("id <> first_doc").select("id", "line").distinct()
     dropped = found.groupBy("id").agg(F.collect_list("line").alias("_dropped")).withColumnRenamed("id", "_id")
-    joined = docs.join(dropped, F.col(id_column) == F.col("_id"), "left").drop("_id")
+    # The dropped lines grow with the corpus: a merge join at every size, with one plan to measure.
+    joined = docs.join(dropped.hint("merge"), F.col(id_column) == F.col("_id"), "left").drop("_id")
     kept = F.filter(F.split(F.col(text_column), "\n"), lambda x, i: ~F.array_contains("_dropped", i))
     text = F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
     count = F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("long")
