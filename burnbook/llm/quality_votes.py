@@ -1,10 +1,10 @@
 """Document quality from rules that vote: no single rule decides, their agreement does.
 
 Every rule looks at one property of the text and votes good (1), bad (-1) or abstains (0). Nobody
-labels documents: expectation maximisation estimates from the votes alone how accurate each rule is
-and how common good documents are. A document's quality is then the posterior probability that it
-is good. All of it is column expressions and aggregates; the estimation reads a table with one row
-for each combination of votes, which the number of rules bounds.
+labels documents: expectation maximisation estimates from the votes alone how often each rule objects
+to good documents and to each kind of bad ones, and how common they are. A document's quality is then
+the posterior probability that it is good. All of it is column expressions and aggregates; the
+estimation reads a table with a few rows for each combination of votes, which the number of rules bounds.
 """
 
 from __future__ import annotations
@@ -21,11 +21,16 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-TURNS = 12
-# First guesses, and bounds that keep the two classes what they are named for: the rules are built to
-# be right on good documents, and each sees only some faults of bad ones.
-FIRST_ACCURACIES, FIRST_GOOD_SHARE = (0.998, 0.3), 0.8
-ON_GOOD, ON_BAD, GOOD_SHARE = (0.995, 0.999), (0.05, 0.7), (0.05, 0.95)
+TURNS = 20
+# Rules that see the same fault object together. Each such fault is a class of its own beside the good
+# documents, so a rule that alone dislikes a clean source is told from rules that agree on junk.
+FAULTS = [("few_symbols", "few_symbol_runs"), ("few_capitals", "few_exclamations"),
+          ("few_repeated_passages", "varied_words")]
+# First guesses: how often a rule objects to its own fault and to all else, and the share of good documents.
+FIRST_OWN, FIRST_OTHER, FIRST_GOOD_SHARE = 0.95, 0.05, 0.8
+# The estimates move freely between these bounds; only a fault's own rules must object to most of it, or
+# the classes could change places.
+NEAR_ZERO, LEAST_OWN = 0.001, 0.9
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -98,35 +103,43 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-def _posterior(votes: list[str], accuracies: list[tuple[float, float]], good_share: float) -> Column:
-    """Probability of a good document, given the votes."""
-    odds = F.log(F.lit(good_share / (1 - good_share)))
-    for name, (on_good, on_bad) in zip(votes, accuracies, strict=True):
-        odds = odds + (F.when(F.col(name) == 1, math.log(on_good / (1 - on_bad)))
-                       .when(F.col(name) == -1, math.log((1 - on_good) / on_bad)).otherwise(0.0))
-    return 1 / (1 + F.exp(-odds))
+def _posteriors(votes: list[str], objections: list[list[float]], shares: list[float]) -> list[Column]:
+    """Probability of each class, the good documents first, given the votes."""
+    logs = []
+    for against, share in zip(objections, shares, strict=True):
+        terms = [F.when(F.col(v) == 1, math.log(1 - x)).when(F.col(v) == -1, math.log(x)).otherwise(0.0)
+                 for v, x in zip(votes, against, strict=True)]
+        logs.append(sum(terms, F.lit(math.log(share))))
+    return [1 / sum((F.exp(other - own) for other in logs), F.lit(0.0)) for own in logs]
 
 
-def estimate_accuracies(voted: DataFrame, votes: list[str]) -> tuple[list[tuple[float, float]], float]:
-    """Each rule's accuracy on good and on bad documents, and the share of good documents.
+def estimate_objections(voted: DataFrame, votes: list[str]) -> tuple[list[list[float]], list[float]]:
+    """How often each rule votes against the documents of each class, and the classes' shares.
 
-    Expectation maximisation: the posteriors under the present accuracies weigh the votes, and the
-    weighted votes give the next accuracies. Without rows, and for rules that always abstain, the
+    Expectation maximisation: the posteriors under the present estimates weigh the votes, and the
+    weighted votes give the next estimates. Without rows, and for rules that always abstain, the
     first guesses stay.
     """
-    combinations = stored(voted.groupBy(*votes).agg(F.count("*").alias("n")).coalesce(1), "votes")
-    accuracies, good_share = [FIRST_ACCURACIES] * len(votes), FIRST_GOOD_SHARE
-    within = lambda x, old, bounds: old if x is None else min(max(x, bounds[0]), bounds[1])
+    combinations = voted.groupBy(*votes).agg(F.count("*").alias("n")).withColumn(
+        "rule", F.explode(F.array(*[F.struct(F.lit(i).alias("no"), F.col(v).alias("vote")) for i, v in enumerate(votes)])))
+    combinations = stored(combinations.coalesce(1), "votes")
+    own = [[v in fault for v in votes] for fault in [(), *FAULTS]]
+    objections = [[FIRST_OWN if is_own else FIRST_OTHER for is_own in row] for row in own]
+    shares = [FIRST_GOOD_SHARE] + [(1 - FIRST_GOOD_SHARE) / len(FAULTS)] * len(FAULTS)
     for _ in range(TURNS):
-        good = _posterior(votes, accuracies, good_share) * F.col("n")
-        bad = F.col("n") - good
-        sums = [F.try_divide(F.sum(F.when(F.col(v) == right, of)), F.sum(F.when(F.col(v) != 0, of)))
-                for v in votes for right, of in ((1, good), (-1, bad))]
-        *found, share = combinations.agg(*sums, F.try_divide(F.sum(good), F.sum("n"))).first()
-        accuracies = [(within(found[2 * i], g, ON_GOOD), within(found[2 * i + 1], b, ON_BAD))
-                      for i, (g, b) in enumerate(accuracies)]
-        good_share = within(share, good_share, GOOD_SHARE)
-    return accuracies, good_share
+        weights = [F.sum(p * F.col("n")) for p in _posteriors(votes, objections, shares)]
+        sums = {(no, vote): found for no, vote, *found in combinations.groupBy("rule.no", "rule.vote").agg(*weights).collect()}
+        if not sums:
+            break
+        for k, row in enumerate(own):
+            weight = lambda no, vote: sums[no, vote][k] if (no, vote) in sums else 0.0
+            for no, is_own in enumerate(row):
+                against, voting = weight(no, -1), weight(no, -1) + weight(no, 1)
+                if voting > 0:
+                    objections[k][no] = min(max(against / voting, LEAST_OWN if is_own else NEAR_ZERO), 1 - NEAR_ZERO)
+        totals = [max(sum(weight), NEAR_ZERO) for weight in zip(*(f for (no, _), f in sums.items() if no == 0), strict=True)]
+        shares = [max(total / sum(totals), NEAR_ZERO) for total in totals]
+    return objections, shares
 
 
 def score_quality(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -143,6 +156,6 @@ def score_quality(docs: DataFrame, text_column: str = "text", id_column: str = "
     names = list(votes)
     base = ((F.col("n_words") < LEAST_WORDS)
             | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    quality = _posterior(names, *estimate_accuracies(measured, names))
+    quality = _posteriors(names, *estimate_objections(measured, names))[0]
     return measured.withColumns({"quality": quality, "base_failed": base}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))

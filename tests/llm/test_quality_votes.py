@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from burnbook.llm.quality_votes import score_quality
+from burnbook.llm.quality_votes import rule_votes, score_quality
 from tests.llm.texts import documents, odd_texts, prose
 
 
@@ -42,5 +42,20 @@ def test_measures_and_verdicts(spark, texts):
     assert kept == {i for i in texts if i and 100 <= i < 200} | {402}
 
 
+@pytest.mark.parametrize("disliked", ["capitals", "symbols", "long words"])
+def test_clean_source_that_one_rule_dislikes(spark, disliked):
+    change = {"capitals": str.upper, "symbols": lambda w: w, "long words": lambda w: w * 4}[disliked]
+    good = {100 + i: " ".join(prose(i, 80)) for i in range(160)}
+    source = {300 + i: " ".join(map(change, prose(1000 + i, 80))) for i in range(20)}
+    if disliked == "symbols":
+        source = {i: f"{text} {'#' * 40}" for i, text in source.items()}
+    junk = {400 + i: " ".join(w + "&&&" for w in prose(2000 + i, 60)) for i in range(10)}
+    junk |= {500 + i: " ".join(w.upper() + "!!" for w in prose(3000 + i, 60)) for i in range(10)}
+    rows = score_quality(documents(spark, good | source | junk)).collect()
+    votes = {tuple(r[v] for v in rule_votes()) for r in rows if r["doc_id"] in source}
+    assert all(v.count(-1) == 1 for v in votes)
+    assert {r["doc_id"] for r in rows if r["kept"]} == set(good | source)
+
+
 def test_empty_table(spark):
     assert score_quality(documents(spark, {1: "a"}).limit(0)).count() == 0
