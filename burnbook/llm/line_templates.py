@@ -2,8 +2,10 @@
 
 As in log parsing, a line first descends a tree of fixed depth: by its number of words, then by its
 leading words, with words that hold a digit read as variable. Lines in one leaf share a template where
-the same word recurs at the same place; a place without a recurring word is a variable field. A template
-that occurs in many documents is boilerplate: its lines go from every document but the first.
+the same word recurs at the same place; a place without a recurring word is a variable field. What counts
+as recurring is a share of the leaf's documents, so the values of a field stay variable however many
+documents hold them. As a leaf may hold one template or many, a line is tried with several shares. A
+template that occurs in many documents is boilerplate: its lines go from every document but the first.
 
 Only hashes are grouped and shuffled, and each count is aggregated before the shuffle, so a leaf of any
 size is spread over the cluster.
@@ -20,6 +22,8 @@ from burnbook.operators.joins import broadcast_if_small
 LEADING_WORDS = 3
 # Documents that must hold a template, and a word at its place, for it to recur.
 LEAST_DOCUMENTS = 10
+# Shares of a leaf's documents that must hold a word at its place; each gives a line one template.
+LEAST_SHARES = (0.0, 0.01, 0.1, 0.5)
 # Share of a template's places that must hold a fixed word; the rest are variable fields.
 LEAST_FIXED = 0.7
 
@@ -38,22 +42,26 @@ def recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """(id, line, template, n_docs, first_doc) of every line whose template recurs, lines from 0."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     leaves = _lines(docs).select("leaf", "id").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-    leaves = broadcast_if_small(stored(leaves.where(F.col("n") >= LEAST_DOCUMENTS).select("leaf"), "leaves"))
+    leaves = broadcast_if_small(stored(leaves.where(F.col("n") >= LEAST_DOCUMENTS).withColumnRenamed("n", "of"), "leaves"))
     keys = F.expr("transform(words, (w, i) -> xxhash64(leaf, i, if(w rlike '[0-9]', '<*>', w)))")
-    lines = _lines(docs).join(leaves, "leaf", "left_semi").select("id", "line", "leaf", keys.alias("places"))
+    lines = _lines(docs).join(leaves, "leaf").select("id", "line", "leaf", "of", keys.alias("places"))
     lines = stored(lines.withColumn("text_key", F.xxhash64("leaf", "places")), "lines")
 
     # Equal lines are handled once, weighted by their documents.
-    texts = lines.groupBy("text_key", "id").agg(F.first("places").alias("places")).groupBy("text_key").agg(
-        F.first("places").alias("places"), F.count("*").alias("n"))
+    texts = lines.groupBy("text_key", "id").agg(
+        F.first("places").alias("places"), F.max("of").alias("of")).groupBy("text_key").agg(
+        F.first("places").alias("places"), F.max("of").alias("of"), F.count("*").alias("n"))
     texts = stored(texts, "texts")
-    places = texts.select("text_key", "n", F.explode("places").alias("place"))
-    fixed = places.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS).select("place")
-    templates = places.join(fixed, "place").groupBy("text_key").agg(
-        F.count("*").alias("fixed"), F.sort_array(F.collect_list("place")).alias("fixed_places"))
-    templates = stored(texts.select("text_key", F.size("places").alias("words")).join(templates, "text_key")
-                       .where(F.col("fixed") >= LEAST_FIXED * F.col("words"))
-                       .select("text_key", F.xxhash64("fixed_places").alias("template")), "templates")
+    places = texts.select("text_key", "n", "of", F.explode("places").alias("place"))
+    fixed = places.groupBy("place").agg(F.sum("n").alias("n"), F.max("of").alias("of")).where(
+        F.col("n") >= LEAST_DOCUMENTS).select("place", (F.col("n") / F.col("of")).alias("share"))
+    templates = places.select("text_key", "place").join(fixed, "place").groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.struct("place", "share"))).alias("fixed"))
+    enough = LEAST_FIXED * F.size("places")
+    with_share = [F.expr(f"transform(filter(fixed, f -> f.share >= {least}D), f -> f.place)") for least in LEAST_SHARES]
+    tried = F.array_distinct(F.array(*[F.when(F.size(c) >= enough, F.xxhash64(c)) for c in with_share]))
+    templates = stored(texts.select("text_key", "places").join(templates, "text_key")
+                       .select("text_key", F.explode(F.array_compact(tried)).alias("template")), "templates")
     found = stored(lines.select("id", "line", "text_key").join(templates, "text_key").drop("text_key"), "found")
     recurring = found.distinct().groupBy("template", "id").agg(F.lit(1).alias("one")).groupBy("template").agg(
         F.count("*").alias("n_docs"), F.min("id").alias("first_doc")).where(F.col("n_docs") >= LEAST_DOCUMENTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from burnbook.llm.line_templates import LEAST_DOCUMENTS, drop_recurring_lines
 from tests.llm.texts import documents, odd_texts, prose
 
@@ -21,6 +23,15 @@ def test_templates_with_variable_fields(spark):
     assert rows[first]["bucket"] == 3
 
 
+@pytest.mark.parametrize("size", [40, 4000])
+def test_one_template_at_two_corpus_sizes(spark, size):
+    names, cities = prose(1, 100), prose(2, 100)
+    texts = {i: f"This article was written by {names[i % 100]} from {cities[i // 100 + i % 7]} for our daily readers"
+             for i in range(size)}
+    rows = drop_recurring_lines(documents(spark, texts)).where("n_dropped_lines = 0").collect()
+    assert [r["doc_id"] for r in rows] == [0]
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert drop_recurring_lines(documents(spark, {1: "a"}).limit(0)).count() == 0
     twice = documents(spark, {1: "a b c d"})
