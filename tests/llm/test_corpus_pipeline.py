@@ -26,6 +26,16 @@ def test_stages_act_and_keep_clean_documents(spark, tmp_path):
     assert left == [clean | {100, 101, 102}] * 2 + [clean | {102}] + [clean] * 2
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_an_id(spark):
+    texts = [" ".join(prose(i, 60)) for i in range(4)]
+    rows = [(3, texts[0]), (2, texts[0]), (2, texts[0]), (None, texts[0]), (5, texts[1]), (5, texts[1]),
+            (None, texts[2]), (None, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=lambda r: texts.index(r[1])) == [
+        (2, texts[0]), (5, texts[1]), (None, texts[2]), (7, texts[3])]
+
+
 def test_whole_run(spark, tmp_path):
     docs = spark.createDataFrame([(i, " ".join(prose(i, 40))) for i in range(5)], "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
