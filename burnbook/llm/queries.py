@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnbook.llm.byte_tokens import decode_tokens, encode_texts
 from burnbook.llm.decontamination import benchmark_hits
 from burnbook.llm.license_notices import license_notices
 from burnbook.llm.line_templates import drop_recurring_lines
@@ -88,3 +89,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("findings", lambda s: s["kind"].isin(*PATTERNS))
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in PATTERNS],
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
+
+
+def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of byte-level tokens, and digests of the tokens and of the text they decode to."""
+    rows = decode_tokens(encode_texts(_table(spark, sf_dir, "documents")))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
