@@ -29,7 +29,7 @@ CHUNK = re.compile(rf" ?[A-Za-z]+(?=[ \n.,]|\Z)|\n(?=[A-Za-z])|[{SPACE}]*[^{SPAC
 PLAIN_WORD = re.compile(" ?[A-Za-z]{1,99}")
 SAFE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 SLICE_CHARACTERS = 1_000_000
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 400_000
 REMEMBERED_LENGTH = 100
 BATCH_ROWS = 500
 # A space in the letters of byte-level vocabularies, see ``byte_of_letter``.

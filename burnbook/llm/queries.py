@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnbook.llm.byte_tokens import decode_tokens, encode_texts
+from burnbook.llm.collocations import collocations
 from burnbook.llm.decontamination import benchmark_hits
 from burnbook.llm.license_notices import license_notices
 from burnbook.llm.line_templates import drop_recurring_lines
@@ -97,3 +98,8 @@ def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, the phrases whose words stand together far more often than apart."""
+    return collocations(_table(spark, sf_dir, "documents"))
