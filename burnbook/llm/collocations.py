@@ -214,7 +214,8 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     common = [r["key"] for r in words.where(F.col("n") * COMMON_SHARE > total).select("key").collect()]
     buckets = -(-total // BUCKET_WORDS) or 1
     routed = texts.mapInArrow(_route(np.array(common, np.int64).view(np.uint64), buckets), "bucket long, suffixes binary")
-    return routed.groupBy("bucket").applyInArrow(_sorter(buckets, least), "first long, second long, third long, a long")
+    # A task takes about one bucket, however many there are.
+    return routed.repartition(2 * buckets, "bucket").groupBy("bucket").applyInArrow(_sorter(buckets, least), "first long, second long, third long, a long")
 
 
 def _score(a: str, left: str, right: str) -> Column:
