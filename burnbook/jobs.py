@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label, with_calendar
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, market, models, trends
+from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, history_store, market, models, trends
 from burnbook.session import configure, materialize, shared_folder
 from burnbook.sources import snapshots
-from burnbook.sources.warehouse import Sources, as_timestamp, between_dates
+from burnbook.sources.warehouse import Sources, as_timestamp, between_dates, between_stamps, input_signature
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -231,8 +231,13 @@ def availability_drop_changes(spark: SparkSession, source_dir: str) -> DataFrame
 # History --------------------------------------------------------------------------------------
 
 def history_frame(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """The history table as a lazy plan (not written)."""
-    return history.site_history_hourly(_src(spark, source_dir), start, end)
+    """The history rows of a date range, from the stored table, which is first brought up to date.
+
+    While the input files stay the same this reads the stored months alone.
+    """
+    configure(spark)
+    rows = history_store.current_history(spark, source_dir, history_store_path(spark, source_dir))
+    return between_stamps(rows, "datetime", *history.stamp_range(start, end))
 
 
 def hourly_burn_allocation(spark: SparkSession, source_dir: str, start=None, end=None,
@@ -247,6 +252,11 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+def history_store_path(spark: SparkSession, source_dir: str) -> str:
+    """Where all versions of one input folder's history are kept: below the cluster's shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/burnbook/history/{_digest(source_dir)}"
+
+
 def history_table_path(spark: SparkSession, source_dir: str) -> str:
     """Where the history of one input folder is kept: below the cluster's shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/burnbook/site_history_hourly/{_digest(source_dir)}"
@@ -256,9 +266,12 @@ def site_history_hourly(spark: SparkSession, source_dir: str, start=None, end=No
                         path: str | None = None) -> DataFrame:
     """Flagship: the hourly history table, written partitioned by year and month.
 
-    Re-running a range replaces exactly that range's rows. The returned rows are read back from
-    the written table, so later steps start from files rather than from the whole lineage.
+    Without a range or path this is the stored table that all other jobs read: only months whose inputs
+    changed are written again. With a range, a table of its own is kept, and re-running a range replaces
+    exactly that range's rows. The returned rows are read back from the written table.
     """
+    if start is None and end is None and path is None:
+        return history_frame(spark, source_dir)
     src = _src(spark, source_dir)
     target = path or history_table_path(spark, source_dir)
     rows = history.site_history_hourly(src, start, end)
@@ -269,6 +282,13 @@ def site_history_hourly(spark: SparkSession, source_dir: str, start=None, end=No
     return out
 
 
+def history_changes(spark: SparkSession, source_dir: str, earlier: int | None = None, later: int | None = None) -> DataFrame:
+    """Site gas days added, removed or restated between two stored versions, by default the last two."""
+    root = history_store_path(spark, source_dir)
+    known = history_store.versions(spark, root)
+    return history_store.compare_versions(spark, root, earlier or known[max(-2, -len(known))], later or known[-1])
+
+
 # Audits over generation and history -----------------------------------------------------------
 
 def generation_days_missing_burn(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
@@ -555,21 +575,6 @@ AUTOREGRESSIVE = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES)
 DIRECT = models.BoostSpec(config.DIRECT_FEATURES)
 
 
-def input_signature(spark: SparkSession, source_dir: str) -> str:
-    """Sizes and modification times of the input tables: a fit is reused only for equal inputs."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in ("loadshape_profile", "series_rules", "gas_trades", "trade_positions", "position_quantities",
-                 "area_sites", "availability_cells", "market_payloads"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
-    return _digest(source_dir + "|" + "|".join(parts))
-
-
 def _model_folder(spark, source_dir, spec: models.BoostSpec, purpose: str) -> str:
     key = spec.digest(purpose, input_signature(spark, source_dir))
     return f"{shared_folder(spark).rstrip('/')}/burnbook/models/{key}"

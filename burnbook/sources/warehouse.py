@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +23,40 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The input tables of the workload, read lazily from one folder of Parquet tables."""
+    """The input tables of the workload, read lazily from one folder of Parquet tables.
+
+    ``tables`` replaces some of them, for example by a part of their rows.
+    """
 
     spark: SparkSession
     source_dir: str
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
+            if name in self.tables:
+                return self.tables[name]
             return read_table(self.spark, self.source_dir, name)
         raise AttributeError(name)
 
 
+# Every table that history is made of.
+HISTORY_TABLES = tuple(t for t in INPUT_TABLES if t != "site_limits")
+
+
+def input_signature(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the names, sizes and modification times of all files of the history's input tables."""
+    files = []
+    for name in HISTORY_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        listing = fs.listFiles(path, True) if fs.exists(path) else None
+        while listing is not None and listing.hasNext():
+            file = listing.next()
+            files.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:12]
+
+
 def as_date(value: str | dt.date | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return value
