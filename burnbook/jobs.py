@@ -605,14 +605,59 @@ def model_error_by_site(spark: SparkSession, source_dir: str, train: float = 0.8
     """Mean absolute error of each site's model on its test rows and on all rows."""
     spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
     rows = splits.split_by_fraction(training_frame(spark, source_dir), ["site"], train)
-    # Imputed availability holds a median over all rows; the fit fills it anew from the train rows.
-    rows = rows.withColumn("availability_mw", F.when(~F.col("availability_imputed"), F.col("availability_mw")))
+    rows = _without_imputed(rows)
     fitted = models.fit_site_models(spark, rows.filter(F.col("split") == "train"), spec,
                                     _model_folder(spark, source_dir, spec, f"fraction_split_own_medians:{train}"))
     scored = models.score(rows, fitted, ["datetime", "split", config.LABEL])
     return models.mae_by_site(scored, config.LABEL)
 
 
+def _without_imputed(rows: DataFrame) -> DataFrame:
+    """Imputed availability holds a median over all rows; a fit fills it anew from its train rows."""
+    return rows.withColumn("availability_mw", F.when(~F.col("availability_imputed"), F.col("availability_mw")))
+
+
+BACKTEST_DAYS = {"validation": 7, "holdout": 6}
+
+
+def backtest_windows(end: dt.datetime) -> list[tuple[str, dt.datetime, dt.datetime]]:
+    """Half-open windows up to ``end``: two years to train, then a week to validate and six days held out."""
+    holdout = end - dt.timedelta(days=BACKTEST_DAYS["holdout"])
+    validation = holdout - dt.timedelta(days=BACKTEST_DAYS["validation"])
+    leap_day = (validation.month, validation.day) == (2, 29)
+    train = validation.replace(year=validation.year - 2, day=28 if leap_day else validation.day)
+    return [("train", train, validation), ("validation", validation, holdout), ("holdout", holdout, end)]
+
+
+def rolling_model_backtest(spark: SparkSession, source_dir: str, folds: int = 3, trees=None) -> DataFrame:
+    """Error of each site's burn model on the weeks after its training rows, week by week further back.
+
+    Each fold has model fits of its own, kept by fold and site: a stopped backtest goes on with the
+    models it hasn't finished. ``baseline_mae`` is the error of the training rows' mean burn.
+    """
+    latest = history_frame(spark, source_dir).agg(F.max("datetime")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "fold int, site string, split string, train_rows long, rows long, mae double, baseline_mae double")
+    end = latest + dt.timedelta(hours=1)
+    spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+    rows = materialize(splits.rolling_folds(_without_imputed(training_frame(spark, source_dir)), backtest_windows(end), folds))
+    return models.backtest(rows, spec, folds, lambda fold: _model_folder(spark, source_dir, spec, f"rolling:{end.isoformat()}:{fold}"))
+
+
+def pooled_burn_model(spark: SparkSession, source_dir: str, train: float = 0.8, trees=None) -> DataFrame:
+    """Error per site of one model for all sites, beside that of a model for each site.
+
+    Both learn from burn spread over spike-repaired generation. The pooled model is stored.
+    """
+    spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+    repaired = repaired_burn_allocation(spark, source_dir).select("site", "datetime", "repaired_gen_mw", "repaired_burn_MMBtu")
+    hist = history_frame(spark, source_dir)
+    hist = hist.join(repaired, ["site", "datetime"], "left").withColumns(
+        {"hourly_site_gen_mw": F.col("repaired_gen_mw"), config.LABEL: F.col("repaired_burn_MMBtu")}).select(*hist.columns)
+    rows = materialize(_without_imputed(splits.split_by_fraction(features.training_table(hist), ["site"], train)))
+    return models.pooled_comparison(rows, spec, _model_folder(spark, source_dir, spec, f"pooled:{train}"))
+
+
 def default_cut(spark: SparkSession, source_dir: str) -> dt.datetime:
     """Direct forecasts train on history before the last seven days of metered data by default."""
     return metered_span(spark, source_dir)[1] - dt.timedelta(days=7)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from burnbook import config, jobs
+from burnbook.operators import splits
 from burnbook.plans import forecast, models
 from frames import data_dir
 
@@ -52,6 +54,62 @@ def test_planted_signal_beats_the_mean_and_ranks_first(spark, tmp_path):
     assert top == {"A": "x1", "B": "x1"}
 
 
+def test_a_stopped_fit_resumes_with_the_unfinished_sites(spark, tmp_path, monkeypatch):
+    spec = models.BoostSpec(("x1", "x2"), label="y", trees=2, depth=2)
+    fitted, stopped, make = [], ["B"], models._regressor
+
+    class Watched:
+        """Notes whose model is fitted, and stops at sites in ``stopped``."""
+
+        def fit(self, data):
+            site = data.first()["site"]
+            if site in stopped:
+                raise InterruptedError(site)
+            fitted.append(site)
+            return make(spec).fit(data)
+
+    monkeypatch.setattr(models, "_regressor", lambda _: Watched())
+    with pytest.raises(InterruptedError):
+        models.fit_site_models(spark, _planted(spark), spec, str(tmp_path / "m"))
+    stopped.clear()
+    whole = models.fit_site_models(spark, _planted(spark), spec, str(tmp_path / "m"))
+    assert fitted == ["A", "B"]
+    assert {r.site for r in whole.nodes.select("site").distinct().collect()} == {"A", "B"}
+    assert whole.importances.count() == 4
+
+
+def test_backtest_learns_from_train_rows_only(spark, tmp_path):
+    spec = models.BoostSpec(("x1", "x2"), label="y", trees=5, depth=3, step=0.5)
+    windows = [("train", D(2024, 1, 2), D(2024, 1, 9)), ("validation", D(2024, 1, 9), D(2024, 1, 11)), ("holdout", D(2024, 1, 11), D(2024, 1, 13))]
+    data = _planted(spark).where("site <> 'B' or datetime >= '2024-01-08'")
+
+    def run(table, name):
+        rows = splits.rolling_folds(table, windows, 2, step_days=1)
+        return {(r.fold, r.site, r.split): r for r in models.backtest(rows, spec, 2, lambda f: str(tmp_path / f"{name}{f}")).collect()}
+
+    found = run(data, "a")
+    assert found.keys() == {(f, s, w) for f in (0, 1) for s in "AB" for w in ("validation", "holdout") if (f, s) != (1, "B")}
+    assert found[0, "A", "validation"].train_rows == 168 and found[0, "B", "holdout"].train_rows == 24
+    assert all(r.rows == 48 for r in found.values())
+    assert found[0, "A", "holdout"].mae < found[0, "A", "holdout"].baseline_mae / 2
+    # Later labels change the errors, not the predictions: the sum of a shift by 1000 shows in the error alone.
+    moved = run(data.withColumn("y", F.when(F.col("datetime") >= D(2024, 1, 9), F.col("y") + 1000).otherwise(F.col("y"))), "b")
+    assert abs(moved[0, "A", "holdout"].baseline_mae - 1000) < 40 and abs(moved[0, "A", "holdout"].mae - 1000) < 10
+
+
+def test_pooled_model_serves_sites_without_train_rows(spark, tmp_path):
+    spec = models.BoostSpec(("x1", "x2"), label="y", trees=10, depth=4, step=0.3)
+    rows = splits.split_by_fraction(_planted(spark), ["site"], 0.8)
+    rows = rows.unionByName(rows.where("site = 'A' and split = 'test'").withColumns({"site": F.lit("C"), "x2": F.lit(None).cast("double")}))
+    found = {r.site: r for r in models.pooled_comparison(rows, spec, str(tmp_path / "p")).collect()}
+    assert {s: r.rows for s, r in found.items()} == {"A": 60, "B": 60, "C": 60}
+    # The two sites answer x1 in opposite ways: only a model that tells them apart beats the mean.
+    assert all(found[s].pooled_mae < found[s].baseline_mae / 2 and found[s].site_mae < found[s].baseline_mae / 2 for s in "AB")
+    assert found["C"].site_mae is None and found["C"].baseline_mae is None and found["C"].pooled_mae is not None
+    again = models.fit_pooled_model(rows, spec, str(tmp_path / "p" / "pooled"))
+    assert again.stages[-1].getNumTrees == 10
+
+
 def _stub_lag_model(spark):
     """One tree that returns lag 1 for the values 80, 40, 20 and 10 (hand-written)."""
     lag = list(config.AUTOREGRESSIVE_FEATURES).index("gas_lag_1")
