@@ -2,22 +2,27 @@
 
 Sheets drift in header order, case and spacing, so they are landed as long cells
 ``(source_file, sheet, row_no, col_no, name, value, modified_at)`` whose schema never changes;
-all typing happens later in Spark. Files are decoded on the executors: a ``binaryFile`` scan
-hands each file's bytes to a pandas function that unzips a workbook (an ``.xlsx`` is zipped XML)
-or splits a CSV, so the work is spread by file and no file passes through the Spark driver.
+all typing happens later in Spark. Files are read by the executors: Spark lists them and spreads them by
+size, and a pandas function opens each one and yields its cells row by row. A workbook (an ``.xlsx`` is
+zipped XML) is parsed as a stream, so its size doesn't matter; only its shared texts stay, compressed.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import json
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnbook.operators.reshape import union_drifting
@@ -38,61 +43,121 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+# Characters that XML can't hold are written as _xHHHH_, and so is an underscore that begins such a text.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item or inline string: its own and that of its formatted runs, no reading aids."""
+    parts = [t.text or "" for child in node for t in ([child] if child.tag == f"{_MAIN}t" else
+                                                      child.iterfind(f"{_MAIN}t") if child.tag == f"{_MAIN}r" else ())]
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(parts))
+
+
+def _elements(file: BinaryIO, parent: str, child: str) -> Iterator[ET.Element]:
+    """The finished ``child`` elements of ``parent``, each forgotten after its turn."""
+    holder = None
+    for event, node in ET.iterparse(file, events=("start", "end")):
+        if event == "start" and node.tag == f"{_MAIN}{parent}":
+            holder = node
+        elif event == "end" and node.tag == f"{_MAIN}{child}":
+            yield node
+            holder.clear()
+
+
+class SharedTexts:
+    """A workbook's shared texts, kept as compressed blocks; the last block used stays open."""
+
+    BLOCK = 4096
+
+    def __init__(self, texts: Iterator[str]):
+        self.blocks, self.open = [], (-1, [])
+        while block := list(islice(texts, self.BLOCK)):
+            self.blocks.append(zlib.compress(json.dumps(block).encode(), 1))
 
+    def __getitem__(self, number: int) -> str:
+        block, place = divmod(number, self.BLOCK)
+        if self.open[0] != block:
+            self.open = (block, json.loads(zlib.decompress(self.blocks[block])))
+        return self.open[1][place]
 
-def workbook_cells(data: bytes) -> Iterator[tuple[str, int, int, str | None]]:
-    """``(sheet, row_no, col_no, value)`` of every non-empty cell of a workbook."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
+
+SheetRow = tuple[str | None, int, dict[int, str | None]]
+
+
+def workbook_rows(file: BinaryIO) -> Iterator[SheetRow]:
+    """``(sheet, row_no, {col_no: value})`` of every row of a workbook, as it is parsed."""
+    with zipfile.ZipFile(file) as z:
         names = set(z.namelist())
-        shared = []
+        shared = None
         if "xl/sharedStrings.xml" in names:
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = SharedTexts(map(_text, _elements(part, "sst", "si")))
         rels = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{_PKG}Relationship")}
         for sheet in ET.fromstring(z.read("xl/workbook.xml")).iter(f"{_MAIN}sheet"):
             target = rels.get(sheet.get(f"{_REL}id"), "")
             path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
             if path not in names:
                 continue
-            for c in ET.fromstring(z.read(path)).iter(f"{_MAIN}c"):
-                ref, kind = c.get("r", "A1"), c.get("t")
-                v = c.find(f"{_MAIN}v")
-                if kind == "s" and v is not None:
-                    value = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    value = _text(c)
-                else:
-                    value = v.text if v is not None else None
-                row = int(re.search(r"\d+", ref).group(0)) - 1
-                yield sheet.get("name"), row, _column_index(ref), value
-
-
-def csv_cells(data: bytes) -> Iterator[tuple[None, int, int, str | None]]:
-    """``(None, row_no, col_no, value)`` of every field of a CSV file (empty fields as NULL)."""
-    text = data.decode("utf-8-sig", errors="replace")
-    for r, fields in enumerate(csv.reader(io.StringIO(text))):
-        for c, v in enumerate(fields):
-            yield None, r, c, (v if v != "" else None)
+            row_no = -1
+            with z.open(path) as part:
+                for row in _elements(part, "sheetData", "row"):
+                    # Rows and cells may leave out their place: then they follow the one before.
+                    row_no = int(row.get("r", row_no + 2)) - 1
+                    col, cells = -1, {}
+                    for c in row.iterfind(f"{_MAIN}c"):
+                        col = _column_index(c.get("r")) if c.get("r") else col + 1
+                        kind, v = c.get("t"), c.find(f"{_MAIN}v")
+                        if kind == "inlineStr":
+                            inline = c.find(f"{_MAIN}is")
+                            cells[col] = None if inline is None else _text(inline)
+                        elif v is None:
+                            cells[col] = None
+                        else:
+                            cells[col] = shared[int(v.text)] if kind == "s" else v.text
+                    yield sheet.get("name"), row_no, cells
+
+
+def csv_rows(file: BinaryIO) -> Iterator[SheetRow]:
+    """``(None, row_no, {col_no: value})`` of every row of a CSV file (empty fields as NULL)."""
+    lines = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="")
+    for r, fields in enumerate(csv.reader(lines)):
+        yield None, r, {c: v if v != "" else None for c, v in enumerate(fields)}
+
+
+BATCH_CELLS = 50_000
+
+
+def _cells(rows: Iterator[SheetRow]) -> Iterator[tuple]:
+    """The rows' cells with their column's header. Cells that a row lacks below a header have no value."""
+    headers: dict[int, str | None] = {}
+    current = object()
+    for sheet, r, cells in rows:
+        if sheet != current:
+            current, headers = sheet, {}
+        if r == 0:
+            headers = cells
+        for c, value in (dict.fromkeys(headers) | cells).items():
+            yield sheet, r, c, None if r == 0 else headers.get(c), value
 
 
 def _decode(root: str):
+    columns = ["source_file", "sheet", "row_no", "col_no", "name", "value", "modified_at"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = fs.FileSystem.from_uri(root)
         for batch in batches:
-            for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-                rel = path.split(root, 1)[1].lstrip("/") if root in path else path
-                cells = csv_cells(content) if path.lower().endswith(".csv") else workbook_cells(content)
-                grid = list(cells)
-                headers = {(s, c): v for s, r, c, v in grid if r == 0}
-                # Workbooks leave blank cells out; below a header they are cells without a value.
-                rows, there = {(s, r) for s, r, _, _ in grid}, {(s, r, c) for s, r, c, _ in grid}
-                grid += [(s, r, c, None) for s, r in sorted(rows, key=str) for t, c in headers
-                         if t == s and (s, r, c) not in there]
-                out = []
-                for s, r, c, v in grid:
-                    out.append((rel, s, r, c, None if r == 0 else headers.get((s, c)), v,
-                                pd.Timestamp(modified).tz_localize(None) if pd.Timestamp(modified).tzinfo else pd.Timestamp(modified)))
-                yield pd.DataFrame(out, columns=["source_file", "sheet", "row_no", "col_no", "name", "value", "modified_at"])
+            for path, modified in zip(batch["path"], batch["modificationTime"]):
+                below = path.split(f"{base.rstrip('/')}/", 1)
+                relative = below[1] if len(below) == 2 else path
+                at = pd.Timestamp(modified)
+                at = at.tz_localize(None) if at.tzinfo else at
+                # One file given by its own path may lie elsewhere.
+                where, name = (store, f"{base.rstrip('/')}/{relative}") if len(below) == 2 else fs.FileSystem.from_uri(path)
+                with where.open_input_file(name) as file:
+                    cells = _cells(csv_rows(file) if path.lower().endswith(".csv") else workbook_rows(file))
+                    while some := list(islice(cells, BATCH_CELLS)):
+                        yield pd.DataFrame([(relative, *cell, at) for cell in some], columns=columns)
     return run
 
 
@@ -107,8 +172,23 @@ def read_sheet_cells(spark: SparkSession, root: str, glob: str = "*.{xlsx,csv}")
     ``source_file`` is the path relative to ``root``; ``modified_at`` the file's modification time.
     Lock files (``~$`` names) are read like any other file and can be filtered downstream.
     """
-    prefix = root.rstrip("/").split(":", 1)[-1]
-    return _listing(spark, root, glob).mapInPandas(_decode(prefix), CELL_SCHEMA)
+    files = _listing(spark, root, glob).select("path", "modificationTime")
+    return files.mapInPandas(_decode(root), CELL_SCHEMA)
+
+
+def is_lock_file() -> Column:
+    """Spreadsheet programs keep a file beside each open workbook; its name begins with ``~$``."""
+    return F.regexp_extract("path", r"[^/]*$", 0).startswith("~$")
+
+
+def import_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every filled cell of every workbook below ``root``: its place, its text as written and its column's header.
+
+    Lock files are left out. Empty cells, and those with an empty text, give no row.
+    """
+    files = _listing(spark, root, "*.xlsx").select("path", "modificationTime").filter(~is_lock_file())
+    cells = files.mapInPandas(_decode(root), CELL_SCHEMA).where("value <> ''")
+    return cells.select("source_file", "sheet", "row_no", "col_no", F.nullif("name", F.lit("")).alias("name"), "value")
 
 
 def read_latest_drop(spark: SparkSession, root: str, glob: str = "*.xlsx", path: str | None = None) -> DataFrame:
@@ -118,12 +198,11 @@ def read_latest_drop(spark: SparkSession, root: str, glob: str = "*.xlsx", path:
     (``~$`` names) are never candidates. Only the file listing is read to choose (the content
     column is pruned), so the choice costs no file bytes. Fails when no file matches.
     """
-    prefix = root.rstrip("/").split(":", 1)[-1]
     if path is not None:
         files = spark.read.format("binaryFile").load(path)
     else:
         listing = (_listing(spark, root, glob).select("path", "modificationTime")
-                   .filter(~F.regexp_extract("path", r"[^/]*$", 0).startswith("~$"))
+                   .filter(~is_lock_file())
                    .withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)))
         newest = (listing.groupBy("folder")
                   .agg(F.max_by("path", F.struct("modificationTime", "path")).alias("path")))
@@ -132,7 +211,7 @@ def read_latest_drop(spark: SparkSession, root: str, glob: str = "*.xlsx", path:
         if not chosen:
             raise FileNotFoundError(f"no file matching {glob!r} below {root}")
         files = spark.read.format("binaryFile").load(chosen)
-    return files.mapInPandas(_decode(prefix), CELL_SCHEMA)
+    return files.select("path", "modificationTime").mapInPandas(_decode(root), CELL_SCHEMA)
 
 
 PAYLOAD_COLUMNS = ("payload_id", "feed", "period_start", "fetched_at", "body")

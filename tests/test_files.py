@@ -66,6 +66,25 @@ def test_workbooks_and_csv_files_land_as_cells_and_decode(spark, tmp_path):
                     (dt.datetime(2024, 2, 1, 1), "AB1", None), (dt.datetime(2024, 2, 1, 1), "AB2", 21.0)]
 
 
+def test_a_large_workbook_is_read_in_little_memory(tmp_path):
+    import tracemalloc
+
+    # 300,000 made-up cells, half of them shared texts; as Python strings alone they take 20 MB.
+    rows = [[f"text {r} {c}" if c % 2 else r * c for c in range(20)] for r in range(15_000)]
+    _write_xlsx(tmp_path / "large.xlsx", [("Availability", rows)])
+    last, n = rows[-1], 0
+    del rows
+    tracemalloc.start()
+    with open(tmp_path / "large.xlsx", "rb") as file:
+        for sheet, row_no, cells in files.workbook_rows(file):
+            n += len(cells)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sheet, row_no, n) == ("Availability", 14_999, 300_000)
+    assert list(cells.values()) == [str(v) for v in last]
+    assert peak < 6_000_000
+
+
 def test_csv_set_binds_values_by_name(spark, tmp_path):
     (tmp_path / "one.csv").write_text("t,a,b\n1,10,20\n")
     (tmp_path / "two.csv").write_text("t,b,a\n2,21,11\n")
