@@ -27,6 +27,7 @@ from pyspark.sql.datasource import (
     EqualTo,
     In,
     InputPartition,
+    IsNotNull,
     WriterCommitMessage,
 )
 from pyspark.sql.types import StructType
@@ -104,8 +105,11 @@ class ArchiveReader(DataSourceReader):
 
     def pushFilters(self, filters):
         for condition in filters:
-            name = condition.attribute[0] if isinstance(condition, (EqualTo, In)) else None
+            name = condition.attribute[0] if isinstance(condition, (EqualTo, In, IsNotNull)) else None
             if name in HEADER_FIELDS and name != "payload_bytes":
+                if isinstance(condition, IsNotNull):
+                    self.wanted.append((HEADER_FIELDS[name], None))
+                    continue
                 values = condition.value if isinstance(condition, In) else [condition.value]
                 self.wanted.append((HEADER_FIELDS[name], set(values)))
             else:
@@ -152,14 +156,14 @@ def _header(file: io.BufferedIOBase) -> dict[str, str]:
     return fields
 
 
-def records(file: io.BufferedIOBase, wanted: list[tuple[str, set]], payload: bool) -> Iterator[dict]:
-    """Records whose header fields have the wanted values; other payloads are skipped unread."""
+def records(file: io.BufferedIOBase, wanted: list[tuple[str, set | None]], payload: bool) -> Iterator[dict]:
+    """Records whose header fields have the wanted values, or any for None; other payloads are skipped unread."""
     while line := file.readline():
         if not line.startswith(b"WARC/"):
             continue
         fields = _header(file)
         length = int(fields.get("content-length", 0))
-        if any(fields.get(name.lower()) not in values for name, values in wanted):
+        if any(name.lower() not in fields if values is None else fields.get(name.lower()) not in values for name, values in wanted):
             file.seek(length, io.SEEK_CUR)
             continue
         row = {column: fields.get(name.lower()) for column, name in HEADER_FIELDS.items()}
