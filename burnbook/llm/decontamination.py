@@ -1,8 +1,8 @@
 """Benchmark passages in training texts: a broadcast set of test windows, scanned in every text.
 
 A window is ten consecutive words of a benchmark item, or the whole item if it is shorter. The
-windows' hashes are broadcast in blocks of bounded size, one scan for each block, so a benchmark of
-any size fits. A text's windows that hit a hash are verified on the words themselves.
+windows' hashes are broadcast in blocks of bounded size, one scan for each block, with the findings
+written in between, so only one block is in memory at a time. A text's windows that hit a hash are verified on the words themselves.
 """
 
 from __future__ import annotations
@@ -99,7 +99,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     added = ("n_words", "n_hit", "spans", "items", "contaminated")
     found = docs.drop(*added)
     spark = docs.sparkSession
+    shared = None
     for k, block in enumerate(_blocks(windows)):
+        if shared is not None:
+            found = stored(found, "scanned")
+            shared.destroy()
         shared = spark.sparkContext.broadcast(block)
         found = _scanned(found, text_column, shared, first=k == 0)
     return found.withColumns({

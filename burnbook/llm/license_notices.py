@@ -52,7 +52,7 @@ class NoticeSearch:
         self.patterns, places = [], {}
         for number, (notice, label) in enumerate(notices.items()):
             edits = len(notice) // CHARACTERS_PER_EDIT
-            pattern = regex.compile(rf"(?b)(?:{regex.escape(notice)}){{e<={edits}}}")
+            pattern = regex.compile(rf"(?e)(?:{regex.escape(notice)}){{e<={edits}}}")
             self.patterns.append((notice, label, edits, pattern))
             for piece, at in pieces(notice, edits):
                 places.setdefault(piece, []).append((number, at))
@@ -87,9 +87,10 @@ def exact_places(words: list[bytes]) -> list[tuple[int, str]]:
     """(word position, label) of every place where an exact notice stands."""
     line, found = b" " + b" ".join(words) + b" ", []
     for notice, label in EXACT.items():
-        sought, at = f" {notice} ".encode(), -1
+        sought, at, word, counted = f" {notice} ".encode(), -1, 0, 0
         while (at := line.find(sought, at + 1)) >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            word, counted = word + line.count(b" ", counted, at), at
+            found.append((word, label))
     return sorted(found)
 
 

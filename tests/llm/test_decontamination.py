@@ -41,7 +41,10 @@ def test_hits(spark, monkeypatch, block):
         22: "a short ITEM... two!", 23: " ".join(passage[:9]), 24: " ".join(prose(8, 20_000) + other + passage),
         25: " ".join(prose(5, 11))}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    rows = benchmark_hits(documents(spark, texts), benchmark).collect()
+    hits = benchmark_hits(documents(spark, texts), benchmark)
+    # However many blocks there are, a plan holds one of them.
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    rows = hits.collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in rows} == {
         i: expected(t, items) for i, t in texts.items()}
     assert rows[0]["bucket"] == 3

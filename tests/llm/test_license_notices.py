@@ -38,6 +38,11 @@ def test_every_allowed_edit_is_found():
         assert label == "apache-2" and similarity > 0.9 and start <= 4 and end >= 3 + len(notice) - 1
 
 
+def test_notices_side_by_side_are_all_found():
+    found = NoticeSearch(NOTICES)("under the mitt license under the mit license")
+    assert [(label, start, end) for label, start, end, _ in found] == [("mit", 0, 22), ("mit", 23, 44)]
+
+
 def test_pieces_make_up_the_notice():
     assert "".join(p for p, _ in pieces("under the mit license", 2)) == "under the mit license"
 
