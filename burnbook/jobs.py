@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label, with_calendar
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, history_store, market, models, trends
+from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, history_store, market, models, operations, trends
 from burnbook.session import configure, materialize, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates, between_stamps, input_signature
+from burnbook.streaming import burn_ledger
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -79,6 +80,28 @@ def repaired_burn_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
         daily_site_burn(spark, source_dir), spike_repaired_generation(spark, source_dir))
 
 
+def daily_operations_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar-day report per site: generation, peak, running hours, burn, availability and temperature."""
+    payloads = _src(spark, source_dir).market_payloads
+    return operations.daily_operations_report(
+        repaired_burn_allocation(spark, source_dir), site_availability_hourly(spark, source_dir),
+        history.latest_forecast(payloads), history.latest_actual(payloads))
+
+
+def live_burn_ledger(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Burn per site and gas day from bookings that arrive as a stream, late corrections apart.
+
+    Takes up the files that landed since the last run. The ledger and the stream's progress are kept in
+    ``path``, by default below the shared folder.
+    """
+    src = _src(spark, source_dir)
+    target = path or f"{shared_folder(spark).rstrip('/')}/burnbook/burn_ledger/{_digest(source_dir)}"
+    arriving = spark.readStream.schema(src.position_quantities.schema).parquet(f"{source_dir}/position_quantities.parquet*")
+    burn_ledger.keep_ledger(src.gas_trades, src.trade_positions, arriving, src.area_sites,
+                            f"{target}/versions", f"{target}/progress").awaitTermination()
+    return burn_ledger.read_ledger(spark, f"{target}/versions")
+
+
 def latest_burn_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Burn rows of the latest gas day booked."""
     return burn.latest_snapshot(daily_site_burn(spark, source_dir), "gas_day")

@@ -26,6 +26,12 @@ def area_map(area_sites: DataFrame) -> DataFrame:
 def burn_quantity_lines(trades: DataFrame, positions: DataFrame, quantities: DataFrame,
                         area_sites: DataFrame, start=None, end=None) -> DataFrame:
     """The quantity rows that count as burn, with normalized area, site and gas day."""
+    return counting_lines(trades, positions, quantities, area_sites, start, end).drop("begtime")
+
+
+def counting_lines(trades: DataFrame, positions: DataFrame, quantities: DataFrame,
+                   area_sites: DataFrame, start=None, end=None) -> DataFrame:
+    """:func:`burn_quantity_lines` with the stamps of the bookings; ``quantities`` may be a stream."""
     q = between_dates(quantities.filter(F.col("posstatus") == F.lit(True)), "begtime", start, end)
     p = positions.filter(F.col("strategy") == F.lit(config.BURN_STRATEGY))
     t = trades.filter(F.col("tradestatus").isNotNull()
@@ -38,7 +44,7 @@ def burn_quantity_lines(trades: DataFrame, positions: DataFrame, quantities: Dat
             .filter(~F.coalesce(F.col("area_excluded"), F.lit(False)))
             .select("position", "trade", "marketarea",
                     F.coalesce("mapped_site", "marketarea").alias("site"),
-                    F.to_date("begtime").alias("gas_day"), "energy"))
+                    F.to_date("begtime").alias("gas_day"), "energy", "begtime"))
 
 
 def daily_site_burn(lines: DataFrame) -> DataFrame:
