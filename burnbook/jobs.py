@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from burnbook import config
 from burnbook.functions.expressions import calendar_columns, gas_day, heat_rate, hour_end_label, with_calendar
 from burnbook.operators import quality, splits, windows
-from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, history_store, market, models, operations, trends
+from burnbook.plans import accounting, availability, burn, features, forecast, generation, history, history_store, lookahead, market, models, operations, trends
 from burnbook.session import configure, materialize, shared_folder
 from burnbook.sources import snapshots
 from burnbook.sources.warehouse import Sources, as_timestamp, between_dates, between_stamps, input_signature
@@ -831,10 +831,64 @@ def week_ahead_forecast_accuracy(spark: SparkSession, source_dir: str, as_of=Non
 
 def week_ahead_forecast_daily(spark: SparkSession, source_dir: str, as_of=None, trees=None) -> DataFrame:
     """Week-ahead predicted burn totalled per site and gas day."""
-    return (week_ahead_forecast_hourly(spark, source_dir, as_of, trees).groupBy("site", "gas_day")
+    return _daily_forecast(week_ahead_forecast_hourly(spark, source_dir, as_of, trees))
+
+
+def _daily_forecast(hours: DataFrame) -> DataFrame:
+    return (hours.groupBy("site", "gas_day")
             .agg(F.coalesce(F.sum("predicted_gas_burn"), F.lit(0.0)).alias("predicted_gas_burn")))
 
 
+def week_ahead_burn_range(spark: SparkSession, source_dir: str, trees=None) -> DataFrame:
+    """Week-ahead burn per site and gas day with the range it should fall in four times out of five.
+
+    The same forecast is run from one to four weeks earlier, with only what was known then, and its
+    errors against booked burn give the range. All past runs share models fitted before the first of them.
+    """
+    src = _src(spark, source_dir)
+    hist = materialize(history_frame(spark, source_dir))
+    first, latest = hist.agg(F.min("datetime"), F.max("datetime")).first()
+    if latest is None:
+        return spark.createDataFrame([], "site string, gas_day date, predicted_gas_burn double, low_MMBtu double, high_MMBtu double, past_days long")
+    predicted = week_ahead_forecast_daily(spark, source_dir, latest, trees)
+    past = predicted.limit(0)
+    starts = lookahead.past_starts(features.horizon_start(latest), first)
+    if starts:
+        before = lambda rows, start: rows.where(F.col("datetime") < F.lit(start).cast("timestamp_ntz"))
+        spec = models.BoostSpec(config.AUTOREGRESSIVE_FEATURES, trees=_parse_trees(trees))
+        fitted = models.fit_site_models(spark, features.training_table(before(hist, starts[-1])), spec,
+                                        _model_folder(spark, source_dir, spec, f"backtest:{starts[-1].isoformat()}"))
+        declared = materialize(availability.site_availability_hourly(src.availability_cells, src.series_rules))
+        actual = materialize(history.latest_actual(src.market_payloads))
+        for start in starts:
+            hours = _recursive_week(spark, src, before(hist, start), fitted, start, config.HORIZON_HOURS, declared, before(actual, start))
+            past = past.unionByName(_daily_forecast(hours))
+    return lookahead.burn_range(predicted, past, burn.daily_site_burn(_lines(src)))
+
+
+def similar_gas_days(spark: SparkSession, source_dir: str, k: int = lookahead.SIMILAR_DAYS) -> DataFrame:
+    """For each coming gas day, the past days most like it in load, wind and temperature, and each site's burn then."""
+    src = _src(spark, source_dir)
+    hist = history_frame(spark, source_dir)
+    first, latest = hist.agg(F.min("gas_day"), F.max("datetime")).first()
+    if latest is None:
+        return spark.createDataFrame([], "site string, gas_day date, rank int, similar_day date, distance double, burn_MMBtu double, generation_mw double")
+    grid = features.horizon_grid(_sites_of(src), latest).select("site", "gas_day").distinct()
+    # The first gas day of history is cut off by the start of metering.
+    start = features.horizon_start(latest).date()
+    past = hist.select("gas_day").where((F.col("gas_day") > F.lit(first)) & (F.col("gas_day") < F.lit(start))).distinct()
+    drivers = materialize(lookahead.hourly_drivers(history.latest_forecast(src.market_payloads), history.latest_actual(src.market_payloads)))
+    ranked = materialize(lookahead.similar_days(drivers, grid.select("gas_day").distinct(), past, k))
+    days = F.broadcast(ranked.select(F.col("similar_day").alias("gas_day")).distinct())
+    burned = burn.daily_site_burn(_lines(src)).join(days, "gas_day", "left_semi").select(
+        "site", F.col("gas_day").alias("similar_day"), F.col("daily_gas_burn_MMBtu").alias("burn_MMBtu"))
+    generated = generation.site_generation_daily(_units(spark, source_dir)).join(days, "gas_day", "left_semi").select(
+        "site", F.col("gas_day").alias("similar_day"), F.col("daily_site_gen_mw").alias("generation_mw"))
+    return (grid.join(F.broadcast(ranked), "gas_day").join(burned, ["site", "similar_day"], "left")
+            .join(generated, ["site", "similar_day"], "left")
+            .select("site", "gas_day", "rank", "similar_day", "distance", "burn_MMBtu", "generation_mw"))
+
+
 WEEK_AHEAD_FILE_SCHEMA = ("datetime timestamp_ntz, gas_day date, site string, predicted_gas_burn double, "
                           "gas_per_mw double, implied_mw double, report_time string")
 
