@@ -29,18 +29,18 @@ LEAST_SHARES = (0.0, 0.01, 0.1, 0.5)
 LEAST_FIXED = 0.7
 # Words of a line from which on two documents are enough, if that share of its words is free of digits.
 LONG_LINE = 40
+# A word with a letter and no digit.
+PLAIN_WORD = r"(?<![^ \t-\r])[^\p{L}0-9 \t-\r]*+\p{L}[^0-9 \t-\r]*+(?![^ \t-\r])"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a plain word: document, line number, leaf, words, and whether it is long."""
+    """One row per line with a plain word: document, line number, words, their number and leaf."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", F.split(F.trim(F.regexp_replace("words", r"[ \t-\r]+", " ")), " "))
-    lines = lines.where(F.exists("words", lambda w: w.rlike(r"\p{L}") & ~w.rlike("[0-9]")))
+    lines = lines.where(F.col("words").rlike(PLAIN_WORD))
+    lines = lines.withColumn("words", F.array_remove(F.split("words", r"[ \t-\r]+"), ""))
     masked = [F.when(F.get("words", F.lit(i)).rlike("[0-9]"), "<*>").otherwise(F.get("words", F.lit(i)))
               for i in range(LEADING_WORDS)]
-    plain = F.size(F.filter("words", lambda w: ~w.rlike("[0-9]")))
-    long = F.when(F.size("words") >= LONG_LINE, plain >= LEAST_FIXED * F.size("words")).otherwise(False)
-    return lines.withColumns({"leaf": F.xxhash64(F.size("words"), *masked), "long": long})
+    return lines.withColumns({"n_words": F.size("words"), "leaf": F.xxhash64(F.size("words"), *masked)})
 
 
 def recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -49,12 +49,14 @@ def recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``whole`` marks templates that are one long line rather than a pattern of many.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
-    leaves = _lines(docs).groupBy("leaf", "id").agg(F.max("long").alias("long")).groupBy("leaf").agg(
-        F.count("*").alias("of"), F.max("long").alias("long"))
-    leaves = leaves.where((F.col("of") >= LEAST_DOCUMENTS) | (F.col("long") & (F.col("of") > 1))).select("leaf", "of")
+    leaves = _lines(docs).select("leaf", "n_words", "id").distinct().groupBy("leaf", "n_words").agg(F.count("*").alias("of"))
+    least = F.when(F.col("n_words") >= LONG_LINE, 2).otherwise(LEAST_DOCUMENTS)
+    leaves = leaves.where(F.col("of") >= least).select("leaf", "of")
     leaves = broadcast_if_small(stored(leaves, "leaves"))
     keys = F.expr("transform(words, (w, i) -> xxhash64(leaf, i, if(w rlike '[0-9]', '<*>', w)))")
-    lines = _lines(docs).join(leaves, "leaf").select("id", "line", "leaf", "of", "long", keys.alias("places"))
+    plain = F.size(F.filter("words", lambda w: ~w.rlike("[0-9]")))
+    long = F.when(F.col("n_words") >= LONG_LINE, plain >= LEAST_FIXED * F.col("n_words")).otherwise(False)
+    lines = _lines(docs).join(leaves, "leaf").select("id", "line", "leaf", "of", long.alias("long"), keys.alias("places"))
     lines = stored(lines.withColumn("text_key", F.xxhash64("leaf", "places")), "lines")
 
     # Equal lines are handled once, weighted by their documents.
@@ -84,9 +86,10 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
 
     A template recurs if ten documents or more hold it, a line of 40 words or more if two do; the document
     with the smallest id keeps its lines. A document that would have nothing left is a copy, a matter for
-    near-duplicate removal, and keeps its long lines. Lines without a plain word, such as braces, rules and rows of
-    numbers, are never judged. All other lines stay as they are and in order. Null and empty texts stay so. Rows without an id are passed through, and repeated
-    rows lose the same lines. Other columns are carried along; an existing ``n_dropped_lines`` is replaced.
+    near-duplicate removal, and keeps its long lines. Lines without a plain word, such as braces, rules
+    and rows of numbers, are never judged. All other lines stay as they are and in order. Null and empty
+    texts stay so. Rows without an id are passed through, and repeated rows lose the same lines. Other
+    columns are carried along; an existing ``n_dropped_lines`` is replaced.
     """
     found = recurring_lines(docs, id_column, text_column).where("id <> first_doc")
     found = found.groupBy("id", "line").agg(F.min("whole").alias("whole"))
