@@ -196,3 +196,33 @@ def test_direct_forecast_never_misses_a_prediction(spark):
     rows = jobs.direct_forecast(spark, data_dir("sf0.01"), trees=3).collect()
     assert rows and all(r.predicted_gas_burn is not None for r in rows)
     assert len({(r.site, r.datetime) for r in rows}) == len(rows)
+
+
+def test_many_sites_take_few_jobs(spark, tmp_path):
+    spec = models.BoostSpec(("x1", "x2"), label="y", trees=30, depth=3, step=0.2)
+    copies = spark.range(20).select(F.format_string("%02d", "id").alias("copy"))
+    data = _planted(spark).join(copies).withColumn("site", F.concat("site", "copy")).drop("copy")
+    tracker, group = spark.sparkContext.statusTracker(), "many sites"
+    spark.sparkContext.setJobGroup(group, group)
+    fitted = models.fit_models(spark, data, spec, str(tmp_path / "m"))
+    jobs_run = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs_run < 40
+    scored = models.score(data, fitted, ["datetime", "y"])
+    errors = {r.site: r.e for r in scored.groupBy("site").agg(F.avg(F.abs(F.col("y") - F.col("prediction"))).alias("e")).collect()}
+    assert len(errors) == 40 and max(errors.values()) < 1.0
+    assert {r.feature for r in models.top_drivers(fitted, 1).collect()} == {"x1"}
+
+
+def test_both_ways_to_fit_give_like_models(spark, tmp_path):
+    spec = models.BoostSpec(("x1", "x2"), label="y", trees=8, depth=3, step=0.3)
+    data = _planted(spark)
+    # Site A has more rows than a task may hold here, B is fitted in one task.
+    both = models.fit_models(spark, data.where("site = 'A' or datetime < '2024-01-10'"), spec, str(tmp_path / "m"), task_rows=250)
+    mllib = models.fit_site_models(spark, data.where("site = 'A' or datetime < '2024-01-10'"), spec, str(tmp_path / "n"))
+    a, b = ({(r.site, r.datetime): r.prediction for r in models.score(data, m, ["datetime"]).collect()} for m in (both, mllib))
+    assert a.keys() == b.keys() and len(a) == 600
+    assert max(abs(a[k] - b[k]) for k in a if k[0] == "A") < 1e-9
+    assert sum(abs(a[k] - b[k]) for k in a if k[0] == "B") / 300 < 0.3
+    shares = {(r.site, r.feature): r.importance for r in both.importances.collect()}
+    assert all(abs(shares[r.site, r.feature] - r.importance) < 0.02 for r in mllib.importances.collect())
