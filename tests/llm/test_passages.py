@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from burnbook.llm.passages import chains, recurring, shared_passages
+from burnbook.llm.passages import _packed, chains, recurring, shared_passages
+from burnbook.llm.words import WordHashes
 from tests.llm.texts import documents, odd_texts, prose
 
 
@@ -88,6 +90,16 @@ def test_links_equal_a_direct_search():
     assert set(inner.tolist()) == {i for i, _ in expected if doc[i] != last[seed[i]]}
 
 
+def test_blocks_with_one_common_passage_spread_their_links():
+    passage, hashes = prose(60, 50), WordHashes()
+    ranges = set()
+    for block in range(20):
+        words = [hashes.of(prose(1000 + 4 * block + i, 30) + passage) for i in range(4)]
+        packed = _packed(pa.array(range(4 * block, 4 * block + 4)), words, 40).to_pylist()
+        ranges |= {row["range"] for row in packed if row["links"]}
+    assert len(ranges) >= 10
+
+
 def test_chains_follow_both_orders():
     assert chains([0, 10, 20, 30, 500], [100, 110, 5, 130, 140]) == [[0, 1, 3]]
     assert chains([], []) == []
