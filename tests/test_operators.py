@@ -28,6 +28,21 @@ def test_spike_repair_fills_within_series_only(spark):
     assert [got[("b", x)] for x in t[:2]] == [None, 7.0]
 
 
+def test_site_hours_summed_from_meter_rows(spark):
+    days = [(D(2024, 1, 1), "A1", 1.0), (D(2024, 1, 1), "A1", 1.0), (D(2024, 1, 1), "A2", 2.0), (D(2024, 1, 1, 5), "A3", 4.0),
+            (D(2024, 1, 2), "A1", None), (D(2024, 1, 2), "B1", 8.0), (D(2024, 1, 2), "unknown", 16.0), (D(2024, 1, 2), None, 32.0)]
+    profile = spark.createDataFrame([(t, s, *[mw and mw * n for n in range(1, 25)]) for t, s, mw in days],
+                                    "begtime timestamp_ntz, loadshape string, " + ", ".join(f"{h} double" for h in generation.RAW_HOURS))
+    rules = spark.createDataFrame([(1, "A", "A"), (2, "B", "B")], "rule_no long, pattern string, site string")
+    summed = generation.summed_site_hours(profile, rules)
+    units = generation.unit_generation_hourly(profile, rules)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(summed) == rows(generation.site_generation_hourly(units))
+    # Rows that begin at different hours meet in one stamp; hours without any value are 0.
+    got = {(r.site, r.datetime): r.hourly_site_gen_mw for r in summed.collect()}
+    assert got["A", D(2024, 1, 1, 6)] == 3 * 6 + 4 and got["A", D(2024, 1, 2, 6)] == 0
+
+
 def test_spike_summary_counts_removed_filled_and_missing(spark):
     t = _hours(5)
     rows = [(t[0], "a", None), (t[1], "a", 100.0), (t[2], "a", 5000.0), (t[3], "a", None), (t[4], "a", 50.0),
