@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from burnbook.plans import history, history_store
+from burnbook.plans import availability, history, history_store
 from burnbook.plans.history_store import compare_days, compare_versions, open_version, read_version, refresh
 from burnbook.sources.warehouse import Sources
 from frames import data_dir
@@ -81,3 +81,12 @@ def test_compared_days(spark):
     assert found == {"A": ("changed", 2, 1), "C": ("removed", 1, None), "D": ("added", None, 1), "E": ("changed", 1, 1)}
     assert {r["site"]: r["change"] for r in compare_days(new, old).collect()} == {"A": "changed", "C": "added", "D": "removed", "E": "changed"}
     assert compare_days(old, old).count() == 0
+
+
+def test_availability_is_decoded_once(spark, inputs, tmp_path, monkeypatch):
+    src, _ = inputs
+    decoded = []
+    whole = availability.decode_unit_cells
+    monkeypatch.setattr(availability, "decode_unit_cells", lambda *a: decoded.append(1) or whole(*a))
+    assert refresh(src, str(tmp_path / "store")).months
+    assert len(decoded) == 1
