@@ -28,6 +28,16 @@ def test_even_shards_that_keep_groups(spark):
     assert sum(len(p) - 1 for p in places.values()) <= 7
 
 
+def test_labels_keep_tight_groups_with_loose_links_between_them_together(spark):
+    docs = documents(spark, {i: " ".join(prose(i, 30)) for i in range(600)})
+    inside = [(a, b) for b in range(600) for a in range(b - b % 6, b)]
+    links = spark.createDataFrame([*inside, *((i, i + 1) for i in range(5, 599, 6))], "a long, b long")
+    places = collections.defaultdict(set)
+    for r in balanced_shards(docs, links).collect():
+        places[r["doc_id"] // 6].add(r["shard"])
+    assert len(places) == 100 and sum(len(p) - 1 for p in places.values()) <= 7
+
+
 def test_empty_table(spark):
     docs = documents(spark, {1: "a"}).limit(0)
     assert balanced_shards(docs, text_links(docs)).count() == 0
