@@ -81,6 +81,14 @@ def test_outages_run_from_sheets_into_drops(spark):
         (D(2024, 3, 5, 9), D(2024, 3, 5, 10), 1, 60.0)]
 
 
+def test_outage_hours_are_shuffled_once(spark):
+    hours = spark.createDataFrame([(D(2024, 3, 5, h), "S", "S1", float(h), "f") for h in range(4)],
+                                  "datetime timestamp_ntz, site string, unit string, availability_mw double, source_file string")
+    out = availability.unit_outage_periods(hours, hours)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r)[2:] for r in out.collect()] == [(D(2024, 3, 5), D(2024, 3, 5, 2), 2, 3.0)]
+
+
 def test_forecast_ignores_actual_weather_after_the_cut(spark):
     out = jobs.actual_driver_forecast(spark, data_dir("sf0.001"), trees=2)
     assert out.columns == ["site", "datetime", "gas_day", "predicted_gas_burn", "actual_gas_burn"]
