@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from burnbook.plans import availability, history, history_store
+from burnbook.plans import availability, history, history_store, market
 from burnbook.plans.history_store import compare_days, compare_versions, open_version, read_version, refresh
 from burnbook.sources.warehouse import Sources
 from frames import data_dir
@@ -90,3 +90,12 @@ def test_availability_is_decoded_once(spark, inputs, tmp_path, monkeypatch):
     monkeypatch.setattr(availability, "decode_unit_cells", lambda *a: decoded.append(1) or whole(*a))
     assert refresh(src, str(tmp_path / "store")).months
     assert len(decoded) == 1
+
+
+def test_payloads_are_parsed_once_a_feed(spark, inputs, tmp_path, monkeypatch):
+    src, _ = inputs
+    parsed = []
+    whole = market.payload_records
+    monkeypatch.setattr(market, "payload_records", lambda payloads: parsed.append(1) or whole(payloads))
+    assert refresh(src, str(tmp_path / "store")).months
+    assert len(parsed) == 2
